@@ -30,15 +30,33 @@ def get_spark(master: str | None = None, app_name: str = "loanscope",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; callers that run without one (a
-    local test) must set it first.  Nothing here falls back to a
-    machine-local temporary folder.
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session without
+    that setting gets a fresh scratch folder of its own; on a cluster the
+    setting is required, since a machine-local folder is not shared.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs in one process, so its own scratch folder is shared by all tasks.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="loanscope-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+OUTPUT_DIR_CONF = "spark.loanscope.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables.
+
+    ``spark.loanscope.output.dir`` when set, else a folder inside the shared
+    checkpoint folder.
+    """
+    path = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return path.rstrip("/") if path else f"{shared_dir(spark)}/loanscope-output"
