@@ -35,17 +35,18 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required, since a machine-local folder is not shared.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    current = jdir.get() if jdir.isDefined() else None
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        path = current
     if not path and spark.sparkContext.master.startswith("local"):
         # A local session runs in one process, so its own scratch folder is shared by all tasks.
         import tempfile
         path = tempfile.mkdtemp(prefix="loanscope-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if current is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
