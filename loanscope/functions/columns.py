@@ -44,3 +44,22 @@ def clean_double(c: Column) -> Column:
     """NaN and infinities become NULL, so they neither sort above numbers nor poison sums."""
     d = c.cast("double")
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None)).otherwise(d)
+
+
+def round_stored(c: Column, scale: int) -> Column:
+    """Round a stored double half away from zero on its scaled binary value.
+
+    Spark's ``round`` on a double rounds the shortest decimal text of the
+    value.  Stored coordinates and strengths are rounded here the way most
+    SQL engines do it: scale by 10^scale in double arithmetic, round that
+    product half away from zero, and scale back, so 1.22515 (whose product
+    is exactly 12251.5) becomes 1.2252 and 1.39705 (whose product falls
+    just below 13970.5) becomes 1.397.
+    """
+    s = float(10 ** scale)
+    a = F.abs(c.cast("double"))
+    p = a * F.lit(s)
+    fl = F.floor(p)
+    up = (p - fl) >= 0.5
+    mag = (fl + F.when(up, F.lit(1)).otherwise(F.lit(0))) / F.lit(s)
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.when(c < 0, -mag).otherwise(mag)).cast("double")

@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.functions.columns import clean_double
+from loanscope.functions.columns import clean_double, round_stored
 from loanscope.functions.labels import KMEANS_ALGORITHM, PRIMARY_ALGORITHM
+from loanscope.operators.common import bounded_broadcast
 
 # Weights of the min-max scaled metrics in the composite algorithm score;
 # Davies-Bouldin and noise enter as (1 - scaled value).
@@ -27,14 +28,6 @@ RANK_WEIGHTS = {"business_separation": 0.35, "cluster_stability": 0.22, "silhoue
 LOWER_IS_BETTER = {"davies_bouldin", "noise_rate"}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a side whose measured row count is at most ``max_rows``.
-
-    Larger sides are returned unchanged and Spark shuffles instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def noise_coverage(current: DataFrame) -> DataFrame:
     """Per algorithm: clusters, noise rows, rows and noise percentage of the current labels."""
     label = F.col("cluster_label")
@@ -87,7 +80,7 @@ def segmentation_kpis(primary: DataFrame, comparison: DataFrame) -> DataFrame:
             .join(comparison.dropDuplicates(["run_id", "algorithm"])
                   .select("run_id", "algorithm", "silhouette_score"), ["run_id", "algorithm"])
             .orderBy(F.col("composite_rank").asc_nulls_last(), F.col("algorithm").asc())
-            .select(F.round(clean_double(F.col("silhouette_score")), 4).alias("sil"))
+            .select(round_stored(clean_double(F.col("silhouette_score")), 4).alias("sil"))
             .limit(1))
     sil = F.coalesce(best.scalar(), F.lit(0.0))
     return kpi.select(

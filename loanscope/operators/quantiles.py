@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscope.operators.common import bounded_broadcast
 from loanscope.session import shared_dir
 
 _LOW_BITS = 33
@@ -82,3 +83,40 @@ def quantile_buckets(df: DataFrame, value: str, key: str, n: int, method: str =
     ranked = global_rank(df, order, partitions=partitions)
     tile = ntile_of_rank if method == "ntile" else qcut_of_rank
     return ranked.withColumn(bucket_col, tile(F.col("_rank"), F.col("_n"), n))
+
+
+def grouped_quantiles(long_df: DataFrame, groups: list[str], value: str, key: str,
+                      probs: dict[str, float], partitions: int | None = None) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, without per-group buffers.
+
+    Quantile p of the n sorted non-NULL values v1..vn is the linear
+    interpolation at position 1 + p(n-1).  Rows are ranked once over
+    (groups, value, key) with :func:`global_rank`, so a group holding a
+    third of all rows is still spread over many tasks; only the two rows
+    around each wanted position are kept.  Returns one row per group with
+    ``n`` and one column per name in ``probs`` (NULL when n is 0).  With a
+    decimal ``value`` the interpolation is exact decimal arithmetic, so a
+    later rounding sees the true midpoint.
+    """
+    vals = long_df.filter(F.col(value).isNotNull()).select(*groups, key, value)
+    order = [F.col(g).asc_nulls_last() for g in groups] + [F.col(value).asc(), F.col(key).asc()]
+    ranked = global_rank(vals, order, partitions=partitions).drop("_n")
+    stats = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count("*").alias("n"))
+    pos = {name: F.lit(1.0) + F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
+    local = F.col("_rank") - F.col("_first") + 1
+    near = None
+    for name in probs:
+        hit = (local == F.floor(pos[name])) | (local == F.ceil(pos[name]))
+        near = hit if near is None else near | hit
+    picked = ranked.join(bounded_broadcast(stats), groups).filter(near)
+    aggs = []
+    for name in probs:
+        lo = F.max(F.when(local == F.floor(pos[name]), F.col(value)))
+        hi = F.max(F.when(local == F.ceil(pos[name]), F.col(value)))
+        aggs += [lo.alias(f"_{name}_lo"), hi.alias(f"_{name}_hi"),
+                 F.first((pos[name] - F.floor(pos[name])).cast("decimal(20,10)")).alias(f"_{name}_f")]
+    got = picked.groupBy(*groups).agg(*aggs)
+    out = stats.join(got, groups, "left")
+    return out.select(*groups, "n", *[
+        (F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")))
+        .alias(name) for name in probs])

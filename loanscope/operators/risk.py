@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscope.functions.columns import round_stored
 from loanscope.functions.labels import (DEFAULT_GRADE, DEFAULT_SEGMENT, GRADES, NOISE_BAND,
                                         NOISE_NAME, SEGMENT_BANDS, SEGMENT_NAMES)
 from loanscope.operators.quantiles import global_rank, ntile_of_rank
@@ -163,5 +164,5 @@ def segment_assignments(labels: DataFrame, names: DataFrame, created_at: Column)
     return joined.select(
         "sk_loan_fact", "cluster_label", "cluster_name",
         (F.col("cluster_label") == -1).alias("is_noise"),
-        F.round("probability", 4).cast("double").alias("probability"),
+        round_stored(F.col("probability"), 4).alias("probability"),
         "umap_x", "umap_y", "risk_band", created_at.cast("timestamp_ntz").alias("created_at"))
