@@ -45,44 +45,61 @@ def check_unique(df: DataFrame, keys: list[str], table: str) -> None:
 
 def publish(spark: SparkSession, root: str, group: str, tables: dict[str, DataFrame],
             keys: dict[str, list[str]] | None = None, version: str | None = None,
-            fmt: str = "parquet") -> str:
+            fmt: str = "parquet", options: dict[str, str] | None = None, note: str = "") -> str:
     """Write ``tables`` as one new version of ``group`` and commit it.
 
     Each table with an entry in ``keys`` is checked on its written copy
     before the commit; a violation raises and nothing becomes visible.
+    ``note`` is stored in the commit record (jobs keep their progress there).
     """
     version = version or new_version()
     keys = keys or {}
+    options = options or {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").format(fmt).save(version_path(root, group, version, name))
+        df.write.mode("errorifexists").format(fmt).options(**options).save(
+            version_path(root, group, version, name))
     for name, cols in keys.items():
-        written = spark.read.format(fmt).load(version_path(root, group, version, name))
+        written = (spark.read.format(fmt).options(**options).schema(tables[name].schema)
+                   .load(version_path(root, group, version, name)))
         check_unique(written, cols, name)
     record = spark.createDataFrame(
-        [(version, ",".join(sorted(tables)), fmt)], "version string, tables string, format string")
+        [(version, ",".join(sorted(tables)), fmt, note)],
+        "version string, tables string, format string, note string")
     record.coalesce(1).write.mode("errorifexists").json(
         f"{root.rstrip('/')}/{group}/{COMMITS}/{version}")
     return version
 
 
-def latest_version(spark: SparkSession, root: str, group: str) -> str | None:
-    """Newest committed version of ``group``, or None when nothing was committed."""
+def commit_log(spark: SparkSession, root: str, group: str) -> DataFrame:
+    """All commit records of ``group`` (version, tables, format, note)."""
     path = f"{root.rstrip('/')}/{group}/{COMMITS}"
+    return (spark.read.schema("version string, tables string, format string, note string")
+            .option("recursiveFileLookup", "true").json(path))
+
+
+def latest_commit(spark: SparkSession, root: str, group: str):
+    """Newest commit record of ``group`` as a Row, or None."""
     try:
-        commits = (spark.read.schema("version string, tables string, format string")
-                   .option("recursiveFileLookup", "true").json(path))
-        row = commits.agg(F.max("version").alias("v")).first()
+        return commit_log(spark, root, group).orderBy(F.col("version").desc()).limit(1).first()
     except Exception as err:  # the folder does not exist before the first commit
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return row["v"] if row else None
+
+
+def latest_version(spark: SparkSession, root: str, group: str) -> str | None:
+    """Newest committed version of ``group``, or None when nothing was committed."""
+    row = latest_commit(spark, root, group)
+    return row["version"] if row else None
 
 
 def read_published(spark: SparkSession, root: str, group: str, table: str,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", schema=None, options: dict[str, str] | None = None) -> DataFrame:
     """The table as of the newest committed version of its group."""
     version = latest_version(spark, root, group)
     if version is None:
         raise FileNotFoundError(f"nothing committed in {root}/{group}")
-    return spark.read.format(fmt).load(version_path(root, group, version, table))
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(version_path(root, group, version, table))
