@@ -245,10 +245,10 @@ def _sums_frame(q: pd.DataFrame, labels: np.ndarray, sums: np.ndarray) -> pd.Dat
 
 
 def _distance_sums(q: pd.DataFrame, ref_xy: np.ndarray, ref_lab: np.ndarray,
-                   labels: np.ndarray) -> pd.DataFrame:
+                   labels: np.ndarray, dims: list[str]) -> pd.DataFrame:
     """Sum of distances from each query point to the reference points of each label."""
     sums = np.zeros((len(q), len(labels)))
-    _accumulate(sums, q[["x", "y"]].to_numpy(dtype=float), ref_xy, np.searchsorted(labels, ref_lab))
+    _accumulate(sums, q[dims].to_numpy(dtype=float), ref_xy, np.searchsorted(labels, ref_lab))
     return _sums_frame(q, labels, sums)
 
 
@@ -274,7 +274,8 @@ def _labels_and_sizes(points: DataFrame, max_clusters: int = 100_000):
     return sizes, np.array(sorted(r["label"] for r in rows), dtype=np.int64), sum(r["n"] for r in rows)
 
 
-def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384) -> DataFrame:
+def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384,
+               dims: list[str] = ("x", "y")) -> DataFrame:
     """Exact mean silhouette, Euclidean, distances not squared.
 
     The work is quadratic by definition.  Points are cut into query blocks
@@ -292,17 +293,17 @@ def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384) ->
     h = F.xxhash64("sk_loan_fact")
     query = (points.withColumn("qb", F.pmod(h, F.lit(nq)))
              .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nr - 1)))))
+    dims = list(dims)
     ref = (points.withColumn("rb", F.pmod(F.xxhash64(F.col("sk_loan_fact"), F.lit(7)), F.lit(nr)))
            .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
-           .select("qb", "rb", F.col("label").alias("rlabel"), F.col("x").alias("rx"),
-                   F.col("y").alias("ry")))
+           .select("qb", "rb", F.col("label").alias("rlabel"), *[F.col(d).alias(f"r_{d}") for d in dims]))
     bl = spark.sparkContext.broadcast(labels)
 
     def kernel(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
             return pd.DataFrame({"sk_loan_fact": [], "label": [], "ref_label": [], "dist_sum": []})
-        return _distance_sums(q, r[["rx", "ry"]].to_numpy(dtype=float),
-                              r["rlabel"].to_numpy(dtype=np.int64), bl.value)
+        return _distance_sums(q, r[[f"r_{d}" for d in dims]].to_numpy(dtype=float),
+                              r["rlabel"].to_numpy(dtype=np.int64), bl.value, dims)
 
     sums = (query.groupBy("qb", "rb").cogroup(ref.groupBy("qb", "rb"))
             .applyInPandas(kernel, SUMS_SCHEMA)
@@ -313,7 +314,7 @@ def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384) ->
 
 
 def sampled_silhouette(points: DataFrame, sample_size: int = 20_000, seed: int = 42,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, dims: list[str] = ("x", "y")) -> DataFrame:
     """Silhouette of a fixed hash sample of points scored against all points.
 
     The sample is the ``min(n, sample_size)`` points with the smallest
@@ -322,31 +323,32 @@ def sampled_silhouette(points: DataFrame, sample_size: int = 20_000, seed: int =
     a NumPy kernel that emits per-cluster distance sums for the sample.
     """
     spark = points.sparkSession
+    dims = list(dims)
     sizes, labels, n = _labels_and_sizes(points)
     m = min(n, sample_size)
     if n < 3 or len(labels) < 2:
         return spark.createDataFrame([(0.0, int(m), int(n))], "silhouette double, sample_size long, n long")
     sample = (points.withColumn("_h", F.xxhash64(F.col("sk_loan_fact"), F.lit(seed)))
               .orderBy("_h", "sk_loan_fact").limit(m)
-              .select("sk_loan_fact", "label", "x", "y").toPandas())
+              .select("sk_loan_fact", "label", *dims).toPandas())
     bs = spark.sparkContext.broadcast(sample)
     bl = spark.sparkContext.broadcast(labels)
 
     def kernel(batches):
         q, lab = bs.value, bl.value
-        qxy = q[["x", "y"]].to_numpy(dtype=float)
+        qxy = q[dims].to_numpy(dtype=float)
         sums = np.zeros((len(q), len(lab)))
         seen = False
         for ref in batches:
             if len(ref):
                 seen = True
-                _accumulate(sums, qxy, ref[["x", "y"]].to_numpy(dtype=float),
+                _accumulate(sums, qxy, ref[dims].to_numpy(dtype=float),
                             np.searchsorted(lab, ref["label"].to_numpy(dtype=np.int64)))
         if seen:
             yield _sums_frame(q, lab, sums)
 
     parts = partitions or spark.sparkContext.defaultParallelism
-    sums = (points.select("label", "x", "y").repartition(parts)
+    sums = (points.select("label", *dims).repartition(parts)
             .mapInPandas(kernel, SUMS_SCHEMA)
             .groupBy("sk_loan_fact", "label", "ref_label").agg(F.sum("dist_sum").alias("dist_sum")))
     scores = _score_points(sums, sizes)
