@@ -142,3 +142,10 @@ def segment_portfolio(spark: SparkSession, root: str, method: str = "rule", crea
     publish(spark, out, "mining_segmentation", {"loan_cluster_assignment": table},
             keys={"loan_cluster_assignment": ["sk_loan_fact"]})
     return read_published(spark, out, "mining_segmentation", "loan_cluster_assignment")
+
+
+def autoencoder_segments(spark: SparkSession, root: str, k: int = 5, epochs: int = 40) -> DataFrame:
+    """K-means clusters of autoencoder codes of the feature space, trained data-parallel."""
+    from loanscope.operators.autoencoder import autoencoder_segments as ae
+    labels, _ = ae(feature_space(spark, root), FEATURES, k=k, epochs=epochs)
+    return labels

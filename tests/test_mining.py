@@ -71,3 +71,29 @@ def test_segment_portfolio_rule_path(spark, small, scratch_dir):
     assert (got["is_noise"] == (got["cluster_label"] == -1)).all()
     assert got.loc[got["cluster_label"] == -1, "cluster_name"].eq("Anomali / Noise").all()
     assert got["umap_x"].notna().all()
+
+
+def test_autoencoder_gradients_match_finite_differences():
+    from loanscope.operators import autoencoder as ae
+    rng = np.random.default_rng(0)
+    w = ae.init_weights(ae.layer_sizes(5), 1)
+    x = rng.normal(size=(7, 5))
+    grads, loss = ae.gradients(w, x)
+    for i in (0, 5, 10):
+        idx = tuple(rng.integers(s) for s in w[i].shape)
+        old = w[i][idx]
+        w[i][idx] = old + 1e-6
+        up = ae.gradients(w, x)[1]
+        w[i][idx] = old - 1e-6
+        down = ae.gradients(w, x)[1]
+        w[i][idx] = old
+        assert (up - down) / 2e-6 == pytest.approx(grads[i][idx], rel=1e-4, abs=1e-8)
+
+
+def test_autoencoder_training_lowers_loss_and_separates_blobs(spark):
+    from loanscope.operators import autoencoder as ae
+    df, truth, cols = blobs(spark, n_per=60, d=4, seed=11, spread=0.5)
+    labels, losses = ae.autoencoder_segments(df, cols, k=3, epochs=15)
+    assert losses[-1] < losses[0]
+    got = labels.toPandas().sort_values("sk_loan_fact")["cluster_label"].to_numpy()
+    assert _ari(spark, truth, got) > 0.9
