@@ -149,3 +149,11 @@ def autoencoder_segments(spark: SparkSession, root: str, k: int = 5, epochs: int
     from loanscope.operators.autoencoder import autoencoder_segments as ae
     labels, _ = ae(feature_space(spark, root), FEATURES, k=k, epochs=epochs)
     return labels
+
+
+def umap_embed(spark: SparkSession, root: str, n_components: int = 2, n_neighbors: int = 15,
+               min_dist: float = 0.1) -> DataFrame:
+    """Neighbourhood-preserving 2-D (or 5-D) embedding of the feature space."""
+    from loanscope.operators.umap import umap_embed as embed
+    return embed(feature_space(spark, root), FEATURES, n_neighbors=n_neighbors, min_dist=min_dist,
+                 n_components=n_components)

@@ -97,3 +97,22 @@ def test_autoencoder_training_lowers_loss_and_separates_blobs(spark):
     assert losses[-1] < losses[0]
     got = labels.toPandas().sort_values("sk_loan_fact")["cluster_label"].to_numpy()
     assert _ari(spark, truth, got) > 0.9
+
+
+def test_fit_ab_matches_known_curve():
+    from loanscope.operators.umap import fit_ab
+    a, b = fit_ab(0.1)
+    # The usual parameters for min_dist 0.1 and spread 1 are about a = 1.58, b = 0.90.
+    assert a == pytest.approx(1.58, rel=0.1) and b == pytest.approx(0.90, rel=0.1)
+
+
+def test_umap_keeps_groups_apart(spark):
+    from loanscope.operators import kmeans as km
+    from loanscope.operators.umap import umap_embed
+    df, truth, cols = blobs(spark, n_per=50, d=5, seed=13, spread=1.0)
+    emb = umap_embed(df, cols, n_neighbors=10, rounds=20)
+    pdf = emb.toPandas().sort_values("sk_loan_fact")
+    assert len(pdf) == len(truth) and pdf[["umap_1", "umap_2"]].notna().all().all()
+    fit = km.fit_kmeans(emb, ["umap_1", "umap_2"], k=3, starts=3)
+    got = km.assign(emb, ["umap_1", "umap_2"], fit.centers).toPandas().sort_values("sk_loan_fact")
+    assert _ari(spark, truth, got["cluster_label"].to_numpy()) == pytest.approx(1.0)
