@@ -17,9 +17,9 @@ from loanscope.operators import warehouse as wh
 from loanscope.operators.current import current_payments, latest_per_key, primary_assignment
 from loanscope.schemas import TABLE_KEY
 from loanscope.session import output_root
-from loanscope.sources.loads import CSV_OPTIONS, load_extract
+from loanscope.sources.loads import CSV_OPTIONS, CSV_READ_OPTIONS, load_extract, read_csv
 from loanscope.sources.loads import read_table_with_fallback as read_with_fallback
-from loanscope.sources.publish import latest_commit, publish, read_published
+from loanscope.sources.publish import latest_commit, publish, read_published, version_path
 from loanscope.sources.tables import Warehouse
 
 
@@ -334,9 +334,9 @@ def export_assignments_csv(spark: SparkSession, root: str, out_root: str | None
     w = Warehouse(spark, root)
     out = out_root or output_root(spark)
     rows = primary_assignment(w.assignments(), algorithm=PRIMARY_ALGORITHM)
-    publish(spark, out, "assignment_export", {"assignments": rows}, fmt="csv", options=CSV_OPTIONS)
-    return read_published(spark, out, "assignment_export", "assignments", fmt="csv",
-                          schema=rows.schema, options=CSV_OPTIONS)
+    version = publish(spark, out, "assignment_export", {"assignments": rows}, fmt="csv", options=CSV_OPTIONS,
+                      read_options=CSV_READ_OPTIONS)
+    return read_csv(spark, version_path(out, "assignment_export", version, "assignments"), rows.schema)
 
 
 EXPORT_ASSIGNMENTS_CSV_SQL = """

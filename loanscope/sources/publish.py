@@ -45,7 +45,8 @@ def check_unique(df: DataFrame, keys: list[str], table: str) -> None:
 
 def publish(spark: SparkSession, root: str, group: str, tables: dict[str, DataFrame],
             keys: dict[str, list[str]] | None = None, version: str | None = None,
-            fmt: str = "parquet", options: dict[str, str] | None = None, note: str = "") -> str:
+            fmt: str = "parquet", options: dict[str, str] | None = None, note: str = "",
+            read_options: dict[str, str] | None = None) -> str:
     """Write ``tables`` as one new version of ``group`` and commit it.
 
     Each table with an entry in ``keys`` is checked on its written copy
@@ -59,7 +60,7 @@ def publish(spark: SparkSession, root: str, group: str, tables: dict[str, DataFr
         df.write.mode("errorifexists").format(fmt).options(**options).save(
             version_path(root, group, version, name))
     for name, cols in keys.items():
-        written = (spark.read.format(fmt).options(**options).schema(tables[name].schema)
+        written = (spark.read.format(fmt).options(**(read_options or options)).schema(tables[name].schema)
                    .load(version_path(root, group, version, name)))
         check_unique(written, cols, name)
     record = spark.createDataFrame(

@@ -80,3 +80,24 @@ def test_completion_is_idempotent(spark):
     assert rows == sorted(twice.collect())
     assert [(r.sk_x, r.x_id, r.name, r.is_inferred) for r in rows] == \
         [(1, 10, "a", False), (2, 20, "b", False), (3, 3, None, True)]
+
+
+def test_csv_extract_round_trip(spark, odd, scratch_dir):
+    import os
+
+    from loanscope.sources.loads import CSV_OPTIONS
+    loans = spark.read.parquet(f"{odd}/fact_loan_lending.parquet")
+    path = os.path.join(scratch_dir, "loans_csv")
+    loans.write.options(**CSV_OPTIONS).csv(path)
+    back = W.load_loan_facts(spark, odd, out_root=scratch_dir, fmt="csv", source=path)
+    assert_same(back, run_sql(odd, W.LOAD_LOAN_FACTS_SQL))
+
+
+def test_build_dimensions_counts(spark, odd, scratch_dir):
+    counts = {r.table_name: r.rows for r in W.build_dimensions(spark, odd, out_root=scratch_dir).collect()}
+    assert counts["dim_date"] == 300
+    assert counts["dim_payment_status"] == 4
+    completed = run_sql(odd, W.COMPLETE_DIMENSIONS_SQL)
+    assert counts["dim_customer"] == int((completed["dimension"] == "customer").sum())
+    codes = run_sql(odd, W.STATUS_DIMENSIONS_SQL)
+    assert counts["dim_application_status"] == int((codes["dimension"] == "application").sum())
