@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.columns import clean_double
 from loanscope.functions.labels import FEATURES, VARS7
 from loanscope.operators.quantiles import grouped_quantiles
+from loanscope.session import shared_dir
 
 
 def ratio_columns() -> dict[str, Column]:
@@ -115,11 +116,7 @@ def _grid_pass(df: DataFrame, cols: list[str], grids: dict[str, list[float]]):
         import pandas as pd
         yield pd.DataFrame(rows, columns=["col", "lam", "n", "mean", "m2"])
 
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    src = df.select(*cols)
-    if src.rdd.getNumPartitions() < parts:
-        src = src.repartition(parts)
-    partial = src.mapInPandas(moments, PARTIAL_SCHEMA)
+    partial = df.select(*cols).mapInPandas(moments, PARTIAL_SCHEMA)
     mu = partial.groupBy("col", "lam").agg(F.sum("n").alias("n_all"),
                                            (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu"),
                                            F.sum("mean").alias("total"))
@@ -146,6 +143,14 @@ def fit_yeo_johnson(df: DataFrame, cols: list[str], lo: float = -5.0, hi: float
     whose transformed variance is zero or not finite are rejected; a column
     without any usable lambda keeps lambda 1 (the identity up to a shift).
     """
+    spark = df.sparkSession
+    shared_dir(spark)
+    # Every pass reads the same rows: spread them over the cores once and cut the lineage.
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    df = df.select(*cols)
+    if df.rdd.getNumPartitions() < parts:
+        df = df.repartition(parts)
+    df = df.checkpoint(eager=True)
     step0 = (hi - lo) / (points - 1)
     grids = {c: [lo + i * step0 for i in range(points)] for c in cols}
     steps = {c: step0 for c in cols}
