@@ -14,6 +14,7 @@ from loanscope.operators import neighbours as nb
 from loanscope.operators import risk as risk_ops
 from loanscope.operators import ward as wd
 from loanscope.operators.stability import cluster_stability as stability
+from loanscope.operators.stability import subsamples
 from loanscope.plans.clustering import feature_space
 from loanscope.session import output_root
 from loanscope.sources.publish import publish, read_published
@@ -90,20 +91,24 @@ def compare_algorithms(spark: SparkSession, root: str, k: int = 5, n_refits: int
     w = Warehouse(spark, root)
     space = feature_space(spark, root)
     risk = risk_ops.risk_index(w.loans()).checkpoint(eager=True)
+    subs = subsamples(space, n_refits)
     rows = []
     fit = km.fit_kmeans(space, FEATURES, k=k)
     lab = km.assign(space, FEATURES, fit.centers).checkpoint(eager=True)
-    rows.append(_metrics_row("K-Means", lab, space, risk, stability(kmeans_refit(k), space, lab, n=n_refits)[0]))
+    rows.append(_metrics_row("K-Means", lab, space, risk,
+                             stability(kmeans_refit(k), space, lab, n=n_refits, samples=subs)[0]))
     model = mixture.fit_gmm(space, FEATURES, k=k)
     lab = mixture.gmm_labels(model, space, FEATURES).checkpoint(eager=True)
     ic = mixture.information_criteria(model, space.count(), len(FEATURES))
     rows.append(_metrics_row("Gaussian Mixture", lab, space, risk,
-                             stability(gmm_refit(k), space, lab, n=n_refits)[0],
+                             stability(gmm_refit(k), space, lab, n=n_refits, samples=subs)[0],
                              round(ic["bic"], 1), round(ic["aic"], 1)))
     lab = wd.ward_segments(space, FEATURES, k=k).checkpoint(eager=True)
-    rows.append(_metrics_row("Ward", lab, space, risk, stability(ward_refit(k), space, lab, n=n_refits)[0]))
+    rows.append(_metrics_row("Ward", lab, space, risk,
+                             stability(ward_refit(k), space, lab, n=n_refits, samples=subs)[0]))
     lab = nb.dbscan(space, FEATURES).select("sk_loan_fact", "cluster_label").checkpoint(eager=True)
-    rows.append(_metrics_row("DBSCAN", lab, space, risk, stability(dbscan_refit(), space, lab, n=n_refits)[0]))
+    rows.append(_metrics_row("DBSCAN", lab, space, risk,
+                             stability(dbscan_refit(), space, lab, n=n_refits, samples=subs)[0]))
     metrics = spark.createDataFrame([tuple(r[c.split()[0]] for c in COMPARISON_SCHEMA.split(", ")) for r in rows],
                                     COMPARISON_SCHEMA)
     ranked = ev.rank_algorithms(metrics.withColumn("run_id", F.lit(1)))
