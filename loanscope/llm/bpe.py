@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's training cut text into pieces: endings after an apostrophe, words, numbers, other signs, space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces and token pairs that a process remembers; beyond that it starts anew.
-REMEMBERED = 250_000
+#: Words and token pairs that a process remembers at least, of those used last; at most twice as many.
+REMEMBERED = 300_000
 
 
 def byte_signs() -> dict[str, int]:
@@ -37,16 +37,18 @@ def byte_signs() -> dict[str, int]:
 
 
 class _Memo(dict):
-    """A dictionary that computes missing values and forgets all when full."""
+    """A dictionary that computes missing values and forgets those not used for long."""
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key, self)
+        self[key] = value = self.make(key) if value is self else value
         return value
 
 
@@ -75,9 +77,8 @@ class BytePairCodec:
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.find_pieces = regex.compile(PIECES).findall
-        self.fits = _Memo(lambda pair: self._fits(*pair))
-        self.ids_text = _Memo(lambda piece: ",".join(map(str, self.encode_piece(piece))))
-        self.round_trip = _Memo(lambda piece: self.decode(self.encode_piece(piece)))
+        self.fits = _Memo(lambda pair: self._fits(pair >> 32, pair & 0xFFFFFFFF))
+        self.after_space = _Memo(self._after_space)
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether encoding the two tokens' bytes gives these two tokens.
@@ -101,20 +102,17 @@ class BytePairCodec:
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece of text."""
         raw = piece.encode().decode("latin-1")
-        last: list[tuple[int, int]] = [(0, -1)] * (len(raw) + 1)
-        done = 0
+        fits, tokens, sizes, done = self.fits, [-1] * (len(raw) + 1), [0] * (len(raw) + 1), -1
         for end, (size, token) in self.automaton.iter(raw):
-            end += 1
-            if end > done:
-                start = end - size
-                if start == 0 or self.fits[last[start][1], token]:
-                    last[end], done = (size, token), end
+            if end > done and (size > end or fits[tokens[end + 1 - size] << 32 | token]):
+                done = end
+                tokens[end + 1], sizes[end + 1] = token, size
         ids, at = [], len(raw)
         while at:
-            size, token = last[at]
-            ids.append(token)
-            at -= size
-        return ids[::-1]
+            ids.append(tokens[at])
+            at -= sizes[at]
+        ids.reverse()
+        return ids
 
     def pieces(self, text: str) -> Iterator[list[str] | int]:
         """Runs of ordinary pieces, and the ids of special tokens written out in the text."""
@@ -136,19 +134,34 @@ class BytePairCodec:
         """The UTF-8 text of ids."""
         return b"".join([self.bytes[i] for i in ids])
 
+    def _round_trip(self, text: str) -> tuple[str, str]:
+        """Ids of ordinary text, joined by commas, and the text decoded from them."""
+        ids = [i for piece in self.find_pieces(text) for i in self.encode_piece(piece)]
+        return ",".join(map(str, ids)), self.decode(ids).decode()
+
+    def _after_space(self, word: str) -> tuple[str, str] | None:
+        """The same for a word and the space before it, or None where more white space touches that space."""
+        return None if not word or word[0].isspace() or word[-1].isspace() else self._round_trip(" " + word)
+
+    def _parts(self, text: str) -> list[tuple[str, str]]:
+        """A text's round trip in parts: a single space between two signs always begins a piece."""
+        first, *words = text.split(" ")
+        parts = [self.after_space[word] for word in words]
+        if None in parts or first[-1:].isspace():
+            return [self._round_trip(text)]
+        return [self._round_trip(first), *parts]
+
     def digests(self, text: str) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the ids joined by commas, and SHA-256 of the text decoded from them."""
-        ids, back = [], []
-        for run in self.pieces(text):
-            if isinstance(run, int):
-                ids.append(str(run))
-                back.append(self.decode([run]))
-            elif run:
-                ids.append(",".join(map(self.ids_text.__getitem__, run)))
-                back += map(self.round_trip.__getitem__, run)
-        joined = ",".join(ids).encode()
+        parts, at = [], 0
+        for match in self.split_special.finditer(text):
+            token = self.special[match[0]]
+            parts += [*self._parts(text[at:match.start()]), (str(token), self.decode([token]).decode())]
+            at = match.end()
+        parts += self._parts(text[at:])
+        joined = ",".join([ids for ids, _ in parts if ids]).encode()
         return (joined.count(b",") + 1 if joined else 0, hashlib.sha256(joined).hexdigest(),
-                hashlib.sha256(b"".join(back)).hexdigest())
+                hashlib.sha256("".join([back for _, back in parts]).encode()).hexdigest())
 
 
 _codecs: dict[str, BytePairCodec] = {}

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.llm import bpe, decontamination, near_duplicates, quality, site_lines
+from loanscope.llm import bpe, decontamination, html_text, near_duplicates, quality, site_lines, warc
+from loanscope.llm import token_lengths as lengths
 from loanscope.llm.tables import table
+from loanscope.session import shared_dir
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +37,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back through their index."""
+    archives = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    index = warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of encoded document lengths with totals for every context limit."""
+    return lengths.length_histogram(lengths.encoded_lengths(table(spark, folder, "documents")))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanscope.llm.tables import stored
 
 #: A line on a larger share of a site's pages than this is boilerplate.
-MAX_SHARE = 0.5
+MAX_SHARE = 0.02
 #: On fewer pages of a site a line is never boilerplate.
-MIN_PAGES = 3
+MIN_PAGES = 10
 
 
 def _key(line):
@@ -24,10 +24,12 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     A site can have at most (mean lines per page / ``max_share``) such lines,
     so its list stays short however many pages it has.
     """
-    pages = docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.col(text).alias("page_text"))
+    keys = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _key))
+    # Copies of a page count once, or the whole text of a page that is often copied would look like boilerplate.
+    pages = (docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.xxhash64(text).alias("page"), keys.alias("keys"))
+             .dropDuplicates(["site", "page"]))
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    keys = F.array_distinct(F.transform(F.filter(F.split("page_text", "\n"), lambda x: F.trim(x) != ""), _key))
-    found = (pages.select("site", F.explode(keys).alias("line"))
+    found = (pages.select("site", F.explode("keys").alias("line"))
              .groupBy("site", "line").agg(F.count("*").alias("line_pages"))
              .where(F.col("line_pages") >= min_pages))
     return (found.join(totals, "site")
@@ -40,10 +42,9 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     """``docs`` with boilerplate lines cut from ``text``, and columns ``n_lines`` and ``n_dropped``.
 
     A line's share is the number of the site's pages that hold it, once or
-    often, divided by the number of the site's pages.  Lines are compared
-    without outer spaces.  Pages without a site count as one site.  Blank lines
-    stay.  A null text stays null, with zero lines; repeated rows count as
-    pages of their own.  Every input row and column is returned; columns named
+    often, divided by the number of the site's pages; equal pages count as one.
+    Lines are compared without outer spaces.  Pages without a site count as one site.  Blank lines
+    stay.  A null text stays null, with zero lines.  Every input row and column is returned; columns named
     ``n_lines`` or ``n_dropped`` are replaced.
     """
     lists = stored(boilerplate_lines(docs, site, text, max_share, min_pages))
