@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.llm import bpe, decontamination, html_text, near_duplicates, quality, site_lines, warc
+from loanscope.llm import bpe, decontamination, html_text, near_duplicates, nearest, quality, recurrent, site_lines, warc
 from loanscope.llm import token_lengths as lengths
 from loanscope.llm.tables import table
 from loanscope.session import shared_dir
@@ -54,3 +54,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of encoded document lengths with totals for every context limit."""
     return lengths.length_histogram(lengths.encoded_lengths(table(spark, folder, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a recurrent model and under word frequencies."""
+    return recurrent.score_documents(table(spark, folder, "documents"))
