@@ -27,6 +27,8 @@ RADIUS, QUARTERS = 7, 4
 #: Words of benchmark text that one pass over the documents compares; a larger benchmark takes more passes.
 PASS_WORDS = 200_000
 
+#: The eight bits of every byte value as eight 16-bit counts.
+_ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16).view(np.uint64)
 _FLIPS = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
 
 
@@ -41,15 +43,18 @@ def window_size(words: int) -> int:
 def fingerprints(words: np.ndarray, size: int, starts: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
     """SimHash of the ``size`` words from each start: every bit is the majority of that bit in the words' hashes."""
     sums = bit_sums(words) if sums is None else sums
-    ones = sums[starts + size] - sums[starts]
+    ones = (sums[starts + size] - sums[starts]).view(np.int16)
     return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
 def bit_sums(words: np.ndarray) -> np.ndarray:
-    """Running count of ones in each of the 64 bit positions; differences are right for windows below 32,768 words."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), np.int16)
-    np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
+    """Running count of ones in each of the 64 bit positions, four counts to a 64-bit number.
+
+    Differences are right for windows below 32,768 words, even where a count
+    has run over into its neighbour.
+    """
+    sums = np.zeros((len(words) + 1, 16), np.uint64)
+    np.cumsum(_ONES[words.view(np.uint8)].reshape(-1, 16), axis=0, out=sums[1:])
     return sums
 
 
