@@ -27,6 +27,8 @@ from loanscope.llm.tables import stored
 #: Payloads shorter than this are always written out.
 REVISIT_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
+#: Packed bytes that one reading task fetches, about.
+TASK_BYTES = 16 << 20
 #: Unwanted bytes between two wanted records that are read rather than skipped, and the most bytes of one read.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 #: Slices of each often repeated payload, so that its copies spread over tasks.
@@ -161,6 +163,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     refers_to, payload``; a revisit has no payload of its own.  A damaged
     payload raises an error.
     """
-    placed = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Entries are small but what they point at is not, so tasks are cut by the bytes to read.
+    wanted = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    placed = (index.select("archive", "offset", "length").repartitionByRange(1 + wanted // TASK_BYTES, "archive", "offset")
+              .sortWithinPartitions("archive", "offset"))
     return placed.mapInArrow(_reader(folder), "page_id long, url string, record_type string, payload_digest string, "
                              "payload_bytes long, refers_to long, payload string")
