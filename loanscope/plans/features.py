@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.labels import FEATURES
 from loanscope.operators import features as fe
+from loanscope.session import output_root
+from loanscope.sources.publish import publish
 from loanscope.sources.tables import Warehouse
 
 
@@ -56,9 +58,15 @@ st AS (SELECT {_STATS} FROM imputed)
 SELECT sk_loan_fact, {_SCALED} FROM imputed, st"""
 
 
-def yeo_johnson(spark: SparkSession, root: str) -> DataFrame:
-    """The imputed features Yeo-Johnson transformed at their maximum-likelihood lambdas."""
-    out, _ = fe.yeo_johnson(impute_median(spark, root))
+def yeo_johnson(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The imputed features Yeo-Johnson transformed at their maximum-likelihood lambdas.
+
+    The lambdas are published as table ``lambdas(feature, lambda)`` of group
+    ``yeo_johnson``, so that later loans can be transformed alike.
+    """
+    out, lambdas = fe.yeo_johnson(impute_median(spark, root))
+    chosen = spark.createDataFrame([(name, float(value)) for name, value in lambdas.items()], "feature string, lambda double")
+    publish(spark, out_root or output_root(spark), "yeo_johnson", {"lambdas": chosen}, keys={"lambdas": ["feature"]})
     return out
 
 

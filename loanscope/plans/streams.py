@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.session import output_root
+from loanscope.session import source_output
 from loanscope.sources.tables import Warehouse
 from loanscope.streaming.assignments import current_from_stream, start_assignment_stream
 from loanscope.streaming.payments import payment_flags, start_payment_flags
@@ -12,7 +12,7 @@ from loanscope.streaming.payments import payment_flags, start_payment_flags
 
 def payment_stream_default_flags(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Per-loan payment counts, overdue counts and default flags maintained by a stream."""
-    out = out_root or output_root(spark)
+    out = out_root or source_output(spark, Warehouse(spark, root).path("fact_loan_payment"))
     start_payment_flags(spark, Warehouse(spark, root).path("fact_loan_payment"), out,
                         f"{out}/_checkpoints/payment_flags")
     return payment_flags(spark, out)
@@ -30,7 +30,7 @@ FROM cur GROUP BY sk_loan_fact"""
 
 def assignment_stream_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Current cluster label per loan and algorithm maintained by a stream of deliveries."""
-    out = out_root or output_root(spark)
+    out = out_root or source_output(spark, Warehouse(spark, root).path("cluster_assignment"))
     start_assignment_stream(spark, Warehouse(spark, root).path("cluster_assignment"), out,
                             f"{out}/_checkpoints/assignments")
     return current_from_stream(spark, out)

@@ -16,7 +16,7 @@ from loanscope.operators import risk as risk_ops
 from loanscope.operators import warehouse as wh
 from loanscope.operators.current import current_payments, latest_per_key, primary_assignment
 from loanscope.schemas import TABLE_KEY
-from loanscope.session import output_root
+from loanscope.session import output_root, source_output
 from loanscope.sources.loads import CSV_OPTIONS, CSV_READ_OPTIONS, load_extract, read_csv
 from loanscope.sources.loads import read_table_with_fallback as read_with_fallback
 from loanscope.sources.publish import latest_commit, publish, read_published, version_path
@@ -299,15 +299,27 @@ def upsert_payment_extracts(spark: SparkSession, root: str, out_root: str | None
     and readers always see the table as of a whole commit.  Because the
     merge keeps the latest row per key, the grouping of days into commits
     does not change the result.  ``max_commits`` stops early (to resume later).
+    Rows that arrive for a day already applied are merged first.  Without
+    ``out_root`` every source has a table of its own.
     """
     w = Warehouse(spark, root)
-    out = out_root or output_root(spark)
+    out = out_root or source_output(spark, w.path("fact_loan_payment"))
     group = "payment_upserts"
     src = w.payments().withColumn("_day", F.to_date("extract_ts"))
     days = [r[0] for r in src.select("_day").distinct().orderBy("_day").collect()]
     last = latest_commit(spark, out, group)
     done_until = last["note"] if last is not None else None
     pending = [d for d in days if done_until is None or d.isoformat() > done_until]
+    if done_until is not None:
+        # Rows that came after their day was applied: keys the table lacks or has from an older extract.
+        held = read_published(spark, out, group, "fact_loan_payment")
+        known = held.select("sk_payment_fact", F.col("extract_ts").alias("_held_ts"))
+        late = (src.filter(F.col("_day") <= F.lit(done_until).cast("date")).join(known, "sk_payment_fact", "left")
+                .filter(F.col("_held_ts").isNull() | (F.col("extract_ts") > F.col("_held_ts"))).select(held.columns))
+        if not late.isEmpty():
+            merged = latest_per_key(held.unionByName(late), ["sk_payment_fact"], "extract_ts")
+            publish(spark, out, group, {"fact_loan_payment": merged},
+                    keys={"fact_loan_payment": ["sk_payment_fact"]}, note=done_until)
     commits = 0
     for start in range(0, len(pending), days_per_commit):
         if max_commits is not None and commits >= max_commits:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -61,3 +63,8 @@ def output_root(spark: SparkSession) -> str:
     """
     path = spark.conf.get(OUTPUT_DIR_CONF, None)
     return path.rstrip("/") if path else f"{shared_dir(spark)}/loanscope-output"
+
+
+def source_output(spark: SparkSession, source: str) -> str:
+    """Where a job that continues from earlier runs keeps its state for one source."""
+    return f"{output_root(spark)}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -3,6 +3,9 @@ from pyspark.sql import functions as F
 
 from loanscope.operators import evaluation as ev
 from loanscope.plans import evaluation as E
+from loanscope.operators.current import primary_assignment
+from loanscope.plans import evaluation, risk
+from loanscope.sources.tables import Warehouse
 from tests.oracle import assert_matches_sql, run_sql
 
 CASES = [
@@ -11,7 +14,6 @@ CASES = [
     (E.rank_algorithms, E.RANK_ALGORITHMS_SQL),
     (E.segmentation_kpis, E.SEGMENTATION_KPIS_SQL),
     (E.adjusted_rand, E.ADJUSTED_RAND_SQL),
-    (E.business_separation, E.BUSINESS_SEPARATION_SQL),
     (E.silhouette, E.SILHOUETTE_SQL),
     (E.davies_bouldin, E.DAVIES_BOULDIN_SQL),
     (E.calinski_harabasz, E.CALINSKI_HARABASZ_SQL),
@@ -69,3 +71,12 @@ def test_silhouette_independent_of_blocks(spark, small):
     a = ev.silhouette(pts, block=64, ref_block=100).first()["silhouette"]
     b = ev.silhouette(pts).first()["silhouette"]
     assert a == pytest.approx(b, rel=1e-9)
+
+
+def test_business_separation(spark, small):
+    labels = primary_assignment(Warehouse(spark, small).assignments(), Warehouse(spark, small).loans()).toPandas()
+    index = risk.risk_index(spark, small).toPandas()
+    both = labels[labels.cluster_label != -1][["sk_loan_fact", "cluster_label"]].merge(index, on="sk_loan_fact")
+    means = both.groupby("cluster_label").risk_index.mean()
+    got = evaluation.business_separation(spark, small).first()
+    assert got.separation == pytest.approx(means.max() - means.min()) and got.n_clusters == means.count()

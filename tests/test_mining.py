@@ -6,7 +6,6 @@ from loanscope.operators import ward as wd
 from loanscope.operators.stability import cluster_stability, subsample
 from loanscope.plans import mining as M
 from loanscope.plans import risk as R
-from tests.oracle import run_sql
 from tests.test_clustering import _ari, blobs
 
 
@@ -62,9 +61,31 @@ def test_stability_of_separated_blobs_is_one(spark):
     assert used == 3 and score == pytest.approx(1.0)
 
 
+def test_emptied_clusters_get_rows_of_their_own(spark):
+    from loanscope.operators import kmeans as km
+    # Forty distinct points and a seeding sample of three rows leave clusters empty at the start.
+    rows = [(i, float(i % 8), float(i // 8) * 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "sk_loan_fact long, a double, b double")
+    fit = km.fit_kmeans(df, ["a", "b"], k=5, starts=3, sample_size=3)
+    got = km.assign(df, ["a", "b"], fit.centers).toPandas().merge(df.toPandas(), on="sk_loan_fact")
+    assert sorted(got.cluster_label.unique()) == [0, 1, 2, 3, 4]
+    means = got.groupby("cluster_label")[["a", "b"]].mean().to_numpy()
+    assert np.allclose(means, fit.centers)
+
+
+def test_failed_refits_are_reported(spark):
+    df = spark.range(30).select(F.col("id").alias("sk_loan_fact"), F.lit(0).alias("cluster_label"))
+
+    def broken(sub):
+        raise RuntimeError("no fit")
+
+    with pytest.raises(RuntimeError, match="no fit"):
+        cluster_stability(broken, df, df, n=2)
+
+
 def test_segment_portfolio_rule_path(spark, small, scratch_dir):
     got = M.segment_portfolio(spark, small, out_root=scratch_dir).toPandas()
-    rules = run_sql(small, R.RULE_SEGMENTS_SQL)
+    rules = R.rule_segments(spark, small).toPandas()
     assert len(got) == len(rules)
     merged = got.merge(rules[["sk_loan_fact", "cluster_label"]], on="sk_loan_fact", suffixes=("", "_rule"))
     assert (merged["cluster_label"] == merged["cluster_label_rule"]).all()

@@ -1,27 +1,85 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators.quantiles import ntile_of_rank, qcut_of_rank, quantile_buckets
 from loanscope.plans import risk as R
-from tests.oracle import assert_matches_sql
+from loanscope.plans.portfolio import RISK_SEGMENT_REPORT_SQL
+from loanscope.plans.sql_common import ECON_CTE, with_ctes
+from loanscope.sources.tables import Warehouse
+from tests.oracle import assert_matches_sql, assert_same, duck
 
 CASES = [
     (R.quantile_buckets, R.QUANTILE_BUCKETS_SQL),
-    (R.customer_risk_segments, R.CUSTOMER_RISK_SEGMENTS_SQL),
-    (R.risk_index, R.RISK_INDEX_SQL),
-    (R.rule_segments, R.RULE_SEGMENTS_SQL),
-    (R.rule_segment_profile, R.RULE_SEGMENT_PROFILE_SQL),
     (R.name_segments, R.NAME_SEGMENTS_SQL),
 ]
 
 WRITE_CASES = [
-    (R.backfill_customer_grades, R.BACKFILL_CUSTOMER_GRADES_SQL),
-    (R.graded_risk_segment_report, R.GRADED_RISK_SEGMENT_REPORT_SQL),
-    (R.seed_analysis_segments, R.SEED_ANALYSIS_SEGMENTS_SQL),
     (R.segment_assignments, R.SEGMENT_ASSIGNMENTS_SQL),
 ]
 
 
+def tiles(n, k):
+    """Tile numbers of n sorted rows: sizes differ by at most one, larger tiles first."""
+    return np.repeat(np.arange(1, k + 1), [len(part) for part in np.array_split(np.arange(n), k)])
+
+
+def loans_of(root):
+    return pd.read_parquet(f"{root}/fact_loan_lending.parquet")
+
+
+def expected_grades(root):
+    loans = loans_of(root).assign(pd_score=lambda d: d.pd_score.astype(float))
+    grades = loans.groupby("sk_customer", dropna=False).pd_score.mean().round(12).reset_index()
+    grades = grades.sort_values(["pd_score", "sk_customer"], na_position="last")
+    return grades.assign(segment=tiles(len(grades), 5))
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_customer_grades(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    want = expected_grades(root).set_index("sk_customer")
+    got = R.customer_risk_segments(spark, root).toPandas().set_index("sk_customer")
+    assert len(got) == len(want) and (got.risk_segment == want.segment.reindex(got.index)).all()
+    assert got.groupby("risk_segment").credit_grade.unique().str[0].tolist() == ["AAA", "AA", "A", "BBB", "BB"]
+    stored = pd.read_parquet(f"{root}/dim_customer.parquet").set_index("sk_customer")
+    written = R.graded_customers(Warehouse(spark, root)).toPandas().set_index("sk_customer")
+    fresh = want.segment.reindex(written.index)
+    assert (written.risk_segment == fresh.fillna(stored.risk_segment).fillna(3)).all()
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_risk_index_and_rule_segments(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    loans = loans_of(root).set_index("sk_loan_fact")
+    value = loans[["pd_score", "dti_ratio", "final_rate", "credit_score", "approved_amount", "appraised_value"]].astype(float)
+    value["ltv"] = value.approved_amount / value.appraised_value.replace(0, np.nan)
+    z = (value - value.mean()) / value.std(ddof=0)
+    want = z.pd_score + z.dti_ratio + z.final_rate - z.credit_score - z.ltv
+    got = R.risk_index(spark, root).toPandas().set_index("sk_loan_fact").risk_index
+    assert np.allclose(got, want.reindex(got.index), equal_nan=True)
+
+    order = got.round(9).reset_index().sort_values(["risk_index", "sk_loan_fact"], na_position="last")
+    fifth, percent = tiles(len(order), 5), tiles(len(order), 100)
+    order["label"] = np.where((percent <= 2) | (percent >= 99), -1, fifth - 1)
+    rules = R.rule_segments(spark, root).toPandas().set_index("sk_loan_fact")
+    assert (rules.cluster_label == order.set_index("sk_loan_fact").label.reindex(rules.index)).all()
+    assert (rules.is_noise == (rules.cluster_label == -1)).all() and rules.probability.between(0, 1).all()
+    profile = R.rule_segment_profile(spark, root).toPandas()
+    assert sorted(profile.iloc[:, 0]) == sorted(rules.cluster_label.unique())
+
+
+def test_graded_report_and_seeded_segments(spark, odd, scratch_dir):
+    report = R.graded_risk_segment_report(spark, odd, out_root=scratch_dir)
+    con = duck(odd)
+    con.register("graded", R.graded_customers(Warehouse(spark, odd)).toPandas())
+    assert_same(report, con.execute(with_ctes(ECON_CTE) + RISK_SEGMENT_REPORT_SQL.format(customers="graded")).df())
+    seeded = R.seed_analysis_segments(spark, odd, out_root=scratch_dir)
+    rules = R.rule_segments(spark, odd)
+    assert seeded.select(rules.columns).exceptAll(rules).count() == 0 and seeded.count() == rules.count()
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_matches_sql(spark, request, scale, query, sql):

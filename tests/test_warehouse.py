@@ -5,6 +5,7 @@ from loanscope.operators import warehouse as wh
 from loanscope.plans import risk as R
 from loanscope.plans import warehouse as W
 from loanscope.sources.publish import KeyViolation, latest_commit, read_published
+from loanscope.sources.tables import Warehouse
 from tests.oracle import assert_matches_sql, assert_same, run_sql
 
 CASES = [
@@ -20,7 +21,6 @@ JOBS = [
     (W.load_loan_facts, W.LOAD_LOAN_FACTS_SQL),
     (W.load_payment_facts, W.LOAD_PAYMENT_FACTS_SQL),
     (W.export_assignments_csv, W.EXPORT_ASSIGNMENTS_CSV_SQL),
-    (W.warehouse_load_facts, R.BACKFILL_CUSTOMER_GRADES_SQL),
     (W.upsert_payment_extracts, W.UPSERT_PAYMENT_EXTRACTS_SQL),
 ]
 
@@ -101,3 +101,24 @@ def test_build_dimensions_counts(spark, odd, scratch_dir):
     assert counts["dim_customer"] == int((completed["dimension"] == "customer").sum())
     codes = run_sql(odd, W.STATUS_DIMENSIONS_SQL)
     assert counts["dim_application_status"] == int((codes["dimension"] == "application").sum())
+
+
+def test_load_stage_returns_graded_customers(spark, odd, scratch_dir):
+    got = W.warehouse_load_facts(spark, odd, out_root=scratch_dir)
+    want = R.graded_customers(Warehouse(spark, odd))
+    assert got.count() == want.count() and got.select(want.columns).exceptAll(want).count() == 0
+
+
+def test_upserts_of_two_sources_stay_apart(spark, small, odd):
+    for root in (small, odd):
+        assert_matches_sql(W.upsert_payment_extracts(spark, root), root, W.UPSERT_PAYMENT_EXTRACTS_SQL)
+
+
+def test_upsert_applies_rows_that_arrive_late(spark, odd, scratch_dir):
+    payments = spark.read.parquet(f"{odd}/fact_loan_payment.parquet")
+    early, late = f"{scratch_dir}/early", f"{scratch_dir}/late"
+    payments.where("sk_payment_fact % 5 <> 0").write.parquet(f"{early}/fact_loan_payment.parquet")
+    payments.write.parquet(f"{late}/fact_loan_payment.parquet")
+    W.upsert_payment_extracts(spark, early, out_root=scratch_dir, days_per_commit=200)
+    got = W.upsert_payment_extracts(spark, late, out_root=scratch_dir, days_per_commit=200)
+    assert_matches_sql(got, odd, W.UPSERT_PAYMENT_EXTRACTS_SQL)
