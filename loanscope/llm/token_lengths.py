@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.bpe import PIECES
+from loanscope.llm.tables import stored
 
 #: Lengths that are summed together before the running sums over the histogram.
 SPAN = 1024
@@ -55,7 +56,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     per token, so the table answers for every limit.  An empty input gives an
     empty table.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Used twice below, and small; the texts behind it are encoded once.
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     counts = counts.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     # Running sums in two steps: over whole spans of lengths, then inside each span.
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("d"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("t"))
