@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.session import shared_dir
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a side whose measured row count is at most ``max_rows``.
 
-    The count is taken on the small side only (with a limit, so it stops
-    early); a larger side is returned unchanged and Spark shuffles instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: later steps neither repeat its work nor depend on executors."""
+    path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def unpivot(df: DataFrame, ids: list[str], columns: list[str], name: str = "variable",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.columns import clean_double, round_stored
 from loanscope.functions.labels import KMEANS_ALGORITHM, PRIMARY_ALGORITHM
-from loanscope.operators.common import bounded_broadcast
 
 # Weights of the min-max scaled metrics in the composite algorithm score;
 # Davies-Bouldin and noise enter as (1 - scaled value).
@@ -183,15 +182,14 @@ def calinski_harabasz(points: DataFrame, dims: list[str] = ("x", "y")) -> DataFr
 def davies_bouldin(points: DataFrame, dims: list[str] = ("x", "y")) -> DataFrame:
     """Mean over clusters of the worst (s_i + s_j) / |c_i - c_j|.
 
-    Centroids are joined back to the points (the K-row side is broadcast
-    after a size check) to get each cluster's mean distance s_i; the K x K
+    Centroids are joined back to the points to get each cluster's mean distance s_i; the K x K
     comparison runs on one array of K cluster summaries with higher-order
     functions.
     """
     dims = list(dims)
     cent = points.groupBy("label").agg(*[F.avg(d).alias(f"c_{d}") for d in dims])
     dist = F.sqrt(sum((F.col(d) - F.col(f"c_{d}")) ** 2 for d in dims))
-    spread = (points.join(bounded_broadcast(cent), "label")
+    spread = (points.join(cent, "label")
               .groupBy("label").agg(F.avg(dist).alias("s"), *[F.first(f"c_{d}").alias(f"c_{d}") for d in dims],
                                     F.count("*").alias("n")))
     summary = spread.agg(F.collect_list(F.struct("label", "s", *[f"c_{d}" for d in dims])).alias("cl"),

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscope.operators.common import bounded_broadcast
 from loanscope.session import shared_dir
 
 _LOW_BITS = 33
@@ -108,7 +107,7 @@ def grouped_quantiles(long_df: DataFrame, groups: list[str], value: str, key: st
     for name in probs:
         hit = (local == F.floor(pos[name])) | (local == F.ceil(pos[name]))
         near = hit if near is None else near | hit
-    picked = ranked.join(bounded_broadcast(stats), groups).filter(near)
+    picked = ranked.join(stats, groups).filter(near)
     aggs = []
     for name in probs:
         lo = F.max(F.when(local == F.floor(pos[name]), F.col(value)))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.functions.labels import FEATURES
+from loanscope.functions.labels import FEATURES, KMEANS_ALGORITHM, PRIMARY_ALGORITHM
+from loanscope.operators import autoencoder, density
 from loanscope.operators import evaluation as ev
 from loanscope.operators import features as fe
 from loanscope.operators import kmeans as km
@@ -13,8 +17,12 @@ from loanscope.operators import mixture
 from loanscope.operators import neighbours as nb
 from loanscope.operators import risk as risk_ops
 from loanscope.operators import ward as wd
+from loanscope.operators.common import stored
+from loanscope.operators.search import measure, winner
+from loanscope.operators.search import search_segmentation as search
 from loanscope.operators.stability import cluster_stability as stability
 from loanscope.operators.stability import subsamples
+from loanscope.operators.umap import umap_embed as umap
 from loanscope.plans.clustering import feature_space
 from loanscope.session import output_root
 from loanscope.sources.publish import publish, read_published
@@ -26,29 +34,12 @@ def ward_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return wd.ward_segments(feature_space(spark, root), FEATURES, k=k)
 
 
-def kmeans_refit(k: int, seed: int = 0) -> callable:
-    def fit(sub: DataFrame) -> DataFrame:
-        f = km.fit_kmeans(sub, FEATURES, k=k, seed=seed)
-        return km.assign(sub, FEATURES, f.centers)
-    return fit
-
-
-def gmm_refit(k: int, seed: int = 0) -> callable:
-    def fit(sub: DataFrame) -> DataFrame:
-        return mixture.gmm_labels(mixture.fit_gmm(sub, FEATURES, k=k, seed=seed), sub, FEATURES)
-    return fit
-
-
-def ward_refit(k: int) -> callable:
-    def fit(sub: DataFrame) -> DataFrame:
-        return wd.ward_segments(sub, FEATURES, k=k)
-    return fit
+def kmeans_refit(k: int, seed: int = 0, cols: list[str] = FEATURES) -> Callable[[DataFrame], DataFrame]:
+    return lambda sub: km.assign(sub, cols, km.fit_kmeans(sub, cols, k=k, seed=seed).centers)
 
 
-def dbscan_refit(eps: float = 1.5, min_samples: int = 10) -> callable:
-    def fit(sub: DataFrame) -> DataFrame:
-        return nb.dbscan(sub, FEATURES, eps=eps, min_samples=min_samples).select("sk_loan_fact", "cluster_label")
-    return fit
+def gmm_refit(k: int, seed: int = 0) -> Callable[[DataFrame], DataFrame]:
+    return lambda sub: mixture.gmm_labels(mixture.fit_gmm(sub, FEATURES, k=k, seed=seed), sub, FEATURES)
 
 
 def cluster_stability(spark: SparkSession, root: str, k: int = 5, n: int = 8) -> DataFrame:
@@ -61,87 +52,132 @@ def cluster_stability(spark: SparkSession, root: str, k: int = 5, n: int = 8) ->
                                  "algorithm string, cluster_stability double, refits_used int, refits int")
 
 
-def _metrics_row(name: str, labels: DataFrame, space: DataFrame, risk: DataFrame, stab: float,
-                 bic=None, aic=None) -> dict:
-    lab = labels.select("sk_loan_fact", "cluster_label")
-    sep = ev.business_separation(lab.join(risk, "sk_loan_fact")).first()["separation"]
-    pts = (lab.join(space, "sk_loan_fact").filter(F.col("cluster_label") != -1)
-           .select("sk_loan_fact", F.col("cluster_label").alias("label"), *FEATURES))
-    sil = ev.sampled_silhouette(pts, dims=FEATURES).first()["silhouette"]
-    db = ev.davies_bouldin(pts, dims=FEATURES).first()["davies_bouldin"]
-    ch = ev.calinski_harabasz(pts, dims=FEATURES).first()["calinski_harabasz"]
-    cov = ev.noise_coverage(lab.withColumn("algorithm", F.lit(name))).first()
-    return {"algorithm": name, "business_separation": round(sep, 3), "cluster_stability": round(stab, 3),
-            "silhouette_score": round(sil, 3), "davies_bouldin": None if db is None else round(db, 3),
-            "calinski_harabasz": None if ch is None else round(ch, 1),
-            "noise_rate": round(cov["noise_pct"], 1), "bic": bic, "aic": aic}
-
-
 COMPARISON_SCHEMA = ("algorithm string, business_separation double, cluster_stability double, "
                      "silhouette_score double, davies_bouldin double, calinski_harabasz double, "
                      "noise_rate double, bic double, aic double")
 
 
-def compare_algorithms(spark: SparkSession, root: str, k: int = 5, n_refits: int = 8) -> DataFrame:
-    """One metrics row per clusterer, each scored in the feature space, with a composite rank.
+def compare_algorithms(spark: SparkSession, root: str, k: int = 5, n_refits: int = 8,
+                       epochs: int = 40) -> DataFrame:
+    """One metrics row for each of eight clusterers, with a composite rank.
 
-    Runs k-means, the Gaussian mixture, Ward and DBSCAN; stability uses
-    ``n_refits`` subsample refits per algorithm (refits use seed 0).
+    Each is scored in the space it clusters: the embedding, the autoencoder's
+    codes, or the features.  Stability is the agreement with ``n_refits``
+    refits on subsamples; the autoencoder, which is trained anew each time
+    for half the ``epochs``, gets half as many.
     """
-    w = Warehouse(spark, root)
+    risk = stored(risk_ops.risk_index(Warehouse(spark, root).loans()))
     space = feature_space(spark, root)
-    risk = risk_ops.risk_index(w.loans()).checkpoint(eager=True)
-    subs = subsamples(space, n_refits)
-    rows = []
-    fit = km.fit_kmeans(space, FEATURES, k=k)
-    lab = km.assign(space, FEATURES, fit.centers).checkpoint(eager=True)
-    rows.append(_metrics_row("K-Means", lab, space, risk,
-                             stability(kmeans_refit(k), space, lab, n=n_refits, samples=subs)[0]))
+    embedding = stored(umap(space, FEATURES))
+    axes = [c for c in embedding.columns if c != "sk_loan_fact"]
+    weights, _ = autoencoder.train(space, FEATURES, epochs=epochs)
+    codes = stored(autoencoder.encode(space, FEATURES, weights))
+    latent = [c for c in codes.columns if c != "sk_loan_fact"]
     model = mixture.fit_gmm(space, FEATURES, k=k)
-    lab = mixture.gmm_labels(model, space, FEATURES).checkpoint(eager=True)
-    ic = mixture.information_criteria(model, space.count(), len(FEATURES))
-    rows.append(_metrics_row("Gaussian Mixture", lab, space, risk,
-                             stability(gmm_refit(k), space, lab, n=n_refits, samples=subs)[0],
-                             round(ic["bic"], 1), round(ic["aic"], 1)))
-    lab = wd.ward_segments(space, FEATURES, k=k).checkpoint(eager=True)
-    rows.append(_metrics_row("Ward", lab, space, risk,
-                             stability(ward_refit(k), space, lab, n=n_refits, samples=subs)[0]))
-    lab = nb.dbscan(space, FEATURES).select("sk_loan_fact", "cluster_label").checkpoint(eager=True)
-    rows.append(_metrics_row("DBSCAN", lab, space, risk,
-                             stability(dbscan_refit(), space, lab, n=n_refits, samples=subs)[0]))
-    metrics = spark.createDataFrame([tuple(r[c.split()[0]] for c in COMPARISON_SCHEMA.split(", ")) for r in rows],
-                                    COMPARISON_SCHEMA)
+    criteria = mixture.information_criteria(model, space.count(), len(FEATURES))
+
+    samples = subsamples(space, n_refits)
+    embedded = [stored(embedding.join(s.select("sk_loan_fact"), "sk_loan_fact")) for s in samples]
+    few = samples[:max(1, n_refits // 2)]
+
+    def dense(df: DataFrame) -> DataFrame:
+        return density.hdbscan(df, axes)
+
+    def connected(df: DataFrame) -> DataFrame:
+        return nb.dbscan(df, FEATURES)
+
+    def steep(df: DataFrame) -> DataFrame:
+        return density.optics(df, FEATURES)
+
+    def ward(df: DataFrame) -> DataFrame:
+        return wd.ward_segments(df, FEATURES, k=k)
+
+    def coded(df: DataFrame) -> DataFrame:
+        return autoencoder.autoencoder_segments(df, FEATURES, k=k, epochs=max(1, epochs // 2))[0]
+
+    # Name, labels, space and its dimensions, refit, and the subsamples for it.
+    entries = [
+        (PRIMARY_ALGORITHM, dense(embedding), embedding, axes, dense, embedded),
+        ("UMAP + K-Means", kmeans_refit(k, 42, axes)(embedding), embedding, axes, kmeans_refit(k, cols=axes), embedded),
+        (KMEANS_ALGORITHM, kmeans_refit(k, 42)(space), space, FEATURES, kmeans_refit(k), samples),
+        ("Agglomerative (Ward)", ward(space), space, FEATURES, ward, samples),
+        ("DBSCAN", connected(space), space, FEATURES, connected, samples),
+        ("OPTICS", steep(space), space, FEATURES, steep, samples),
+        ("Gaussian Mixture (GMM)", mixture.gmm_labels(model, space, FEATURES), space, FEATURES, gmm_refit(k), samples),
+        ("Deep Embedded Clustering (DEC)", kmeans_refit(k, 42, latent)(codes), codes, latent, coded, few),
+    ]
+    rows = []
+    for name, labels, where, dims, refit, subs in entries:
+        labels = stored(labels.select("sk_loan_fact", "cluster_label"))
+        found = measure(labels, where, dims, risk)
+        points = labels.where("cluster_label != -1").withColumnRenamed("cluster_label", "label").join(where, "sk_loan_fact")
+        spread = ev.davies_bouldin(points, dims).first()[0]
+        ratio = ev.calinski_harabasz(points, dims).first()[0]
+        mixed = name == "Gaussian Mixture (GMM)"
+        rows.append((name, round(found["separation"], 3), round(stability(refit, where, labels, samples=subs)[0], 3),
+                     round(found["silhouette"], 3), None if spread is None else round(spread, 3),
+                     None if ratio is None else round(ratio, 1), found["noise"],
+                     round(criteria["bic"], 1) if mixed else None, round(criteria["aic"], 1) if mixed else None))
+    metrics = spark.createDataFrame(rows, COMPARISON_SCHEMA)
     ranked = ev.rank_algorithms(metrics.withColumn("run_id", F.lit(1)))
     return metrics.join(ranked.select("algorithm", "score", "composite_rank"), "algorithm")
 
 
-def segment_portfolio(spark: SparkSession, root: str, method: str = "rule", created_at=None,
-                      out_root: str | None = None) -> DataFrame:
+def hdbscan_segments(spark: SparkSession, root: str, min_samples: int = 10, min_share: float = 0.005) -> DataFrame:
+    """Clusters of loans that persist over the widest range of densities, with noise and membership strength."""
+    return density.hdbscan(feature_space(spark, root), FEATURES, min_samples=min_samples, min_share=min_share)
+
+
+def optics_segments(spark: SparkSession, root: str, min_samples: int = 15, xi: float = 0.05) -> DataFrame:
+    """Clusters of loans bounded by steep changes in reachability distance, the rest as noise."""
+    return density.optics(feature_space(spark, root), FEATURES, min_samples=min_samples, xi=xi)
+
+
+def search_segmentation(spark: SparkSession, root: str, out_root: str | None = None, **grid) -> DataFrame:
+    """Every combination of embedding and density settings with its measures; ``chosen`` marks the winner.
+
+    The winner's labels are published as ``segmentation_search``.  ``grid``
+    takes the settings of :func:`loanscope.operators.search.search_segmentation`.
+    """
+    risk = stored(risk_ops.risk_index(Warehouse(spark, root).loans()))
+    found = search(feature_space(spark, root), FEATURES, risk, **grid)
+    best = winner(found)
+    if best is not None:
+        publish(spark, out_root or output_root(spark), "segmentation_search", {"labels": found[best][0]})
+    return spark.createDataFrame(
+        [(*astuple(t), t.score, t == best) for t in found],
+        "n_neighbors int, min_dist double, n_components int, min_share double, k long, silhouette double, "
+        "noise double, separation double, score double, chosen boolean")
+
+
+def segment_portfolio(spark: SparkSession, root: str, method: str = "density", created_at=None,
+                      out_root: str | None = None, **grid) -> DataFrame:
     """The mining stage end to end, stored as the per-loan segmentation.
 
+    ``method="density"``: the winner of the search over ``grid``, positioned
+    by its embedding; where no setting finds two clusters, the rules apply.
     ``method="rule"``: risk-index quintiles with noise tails, positioned by
-    the first two principal components of the feature space.
-    ``method="density"``: DBSCAN in the feature space with the same
-    positions.  Clusters are then named by risk profile and stamped with
-    ``created_at`` (default: the newest loan extract time).
+    the first two principal components of the feature space.  Clusters are
+    then named by risk profile and stamped with ``created_at`` (default: the
+    newest loan extract time).
     """
-    w = Warehouse(spark, root)
-    loans = w.loans()
+    if method not in ("density", "rule"):
+        raise ValueError(f"unknown method {method!r}")
+    loans = Warehouse(spark, root).loans()
     space = feature_space(spark, root)
-    pcs = fe.pca_embed(space)
-    if method == "rule":
-        labels = risk_ops.rule_segments(loans).select("sk_loan_fact", "cluster_label", "probability")
-    elif method == "density":
-        labels = nb.dbscan(space, FEATURES).select("sk_loan_fact", "cluster_label",
-                                                   F.lit(None).cast("double").alias("probability"))
+    found = search(space, FEATURES, stored(risk_ops.risk_index(loans)), **grid) if method == "density" else {}
+    best = winner(found)
+    if best is not None:
+        labels, positions = found[best]
+        x, y = "umap_1", "umap_2"
     else:
-        raise ValueError(f"unknown method {method!r}")
-    labels = labels.checkpoint(eager=True)
+        labels = stored(risk_ops.rule_segments(loans).select("sk_loan_fact", "cluster_label", "probability"))
+        positions, x, y = fe.pca_embed(space), "pc1", "pc2"
     names = risk_ops.name_segments(labels.select("sk_loan_fact", "cluster_label").join(
         loans.select("sk_loan_fact", *risk_ops.NAME_MEASURES), "sk_loan_fact"))
     stamp = created_at if created_at is not None else loans.agg(F.max("extract_ts")).first()[0]
-    positioned = labels.join(pcs.select("sk_loan_fact", F.col("pc1").alias("umap_x"),
-                                        F.col("pc2").alias("umap_y")), "sk_loan_fact", "left")
+    positioned = labels.join(positions.select("sk_loan_fact", F.col(x).alias("umap_x"), F.col(y).alias("umap_y")),
+                             "sk_loan_fact", "left")
     table = risk_ops.segment_assignments(positioned, names, F.lit(stamp))
     out = out_root or output_root(spark)
     publish(spark, out, "mining_segmentation", {"loan_cluster_assignment": table},
@@ -151,14 +187,12 @@ def segment_portfolio(spark: SparkSession, root: str, method: str = "rule", crea
 
 def autoencoder_segments(spark: SparkSession, root: str, k: int = 5, epochs: int = 40) -> DataFrame:
     """K-means clusters of autoencoder codes of the feature space, trained data-parallel."""
-    from loanscope.operators.autoencoder import autoencoder_segments as ae
-    labels, _ = ae(feature_space(spark, root), FEATURES, k=k, epochs=epochs)
+    labels, _ = autoencoder.autoencoder_segments(feature_space(spark, root), FEATURES, k=k, epochs=epochs)
     return labels
 
 
 def umap_embed(spark: SparkSession, root: str, n_components: int = 2, n_neighbors: int = 15,
                min_dist: float = 0.1) -> DataFrame:
     """Neighbourhood-preserving 2-D (or 5-D) embedding of the feature space."""
-    from loanscope.operators.umap import umap_embed as embed
-    return embed(feature_space(spark, root), FEATURES, n_neighbors=n_neighbors, min_dist=min_dist,
-                 n_components=n_components)
+    return umap(feature_space(spark, root), FEATURES, n_neighbors=n_neighbors, min_dist=min_dist,
+                n_components=n_components)

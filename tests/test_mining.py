@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import ward as wd
+from loanscope.operators.search import Trial, winner
 from loanscope.operators.stability import cluster_stability, subsample
 from loanscope.plans import mining as M
 from loanscope.plans import risk as R
@@ -84,7 +85,7 @@ def test_failed_refits_are_reported(spark):
 
 
 def test_segment_portfolio_rule_path(spark, small, scratch_dir):
-    got = M.segment_portfolio(spark, small, out_root=scratch_dir).toPandas()
+    got = M.segment_portfolio(spark, small, method="rule", out_root=scratch_dir).toPandas()
     rules = R.rule_segments(spark, small).toPandas()
     assert len(got) == len(rules)
     merged = got.merge(rules[["sk_loan_fact", "cluster_label"]], on="sk_loan_fact", suffixes=("", "_rule"))
@@ -94,6 +95,31 @@ def test_segment_portfolio_rule_path(spark, small, scratch_dir):
     assert got["umap_x"].notna().all()
 
 
+def test_search_winner_is_usable_before_high_scoring():
+    def trial(k, silhouette, noise, separation):
+        return Trial(15, 0.1, 2, 0.01, k, silhouette, noise, separation)
+    usable, higher = trial(4, 0.72, 20.0, 1.0), trial(30, 0.95, 0.0, 3.0)
+    assert usable.score == pytest.approx(0.45 * 0.72 + 0.4 / 3 - 0.075)
+    assert winner([higher, usable]) == usable
+    assert winner([higher, trial(1, 0.0, 0.0, 0.0)]) == higher
+    assert winner([trial(1, 0.0, 0.0, 0.0)]) is None
+
+
+def test_density_search_segments_the_portfolio(spark, small, scratch_dir):
+    grid = {"n_neighbors": (15,), "n_components": (2,), "min_share": (0.05,)}
+    got = M.segment_portfolio(spark, small, out_root=scratch_dir, **grid).toPandas()
+    assert got.sk_loan_fact.is_unique and len(got) == len(R.rule_segments(spark, small).toPandas())
+    assert (got.is_noise == (got.cluster_label == -1)).all()
+    assert got.umap_x.notna().all()
+
+
+def test_comparison_has_eight_ranked_algorithms(spark, small):
+    got = M.compare_algorithms(spark, small, k=3, n_refits=1, epochs=2).toPandas()
+    assert len(got) == 8 and got.algorithm.is_unique
+    assert got.cluster_stability.between(-1, 1).all() and got.noise_rate.between(0, 100).all()
+    assert got.bic.notna().sum() == 1 and got.composite_rank.min() == 1
+
+
 def test_autoencoder_gradients_match_finite_differences():
     from loanscope.operators import autoencoder as ae
     rng = np.random.default_rng(0)
