@@ -64,10 +64,10 @@ def test_stability_of_separated_blobs_is_one(spark):
 
 def test_emptied_clusters_get_rows_of_their_own(spark):
     from loanscope.operators import kmeans as km
-    # Forty distinct points and a seeding sample of three rows leave clusters empty at the start.
+    # All centres start at one place, so that four of five clusters are empty at first.
     rows = [(i, float(i % 8), float(i // 8) * 3) for i in range(40)]
     df = spark.createDataFrame(rows, "sk_loan_fact long, a double, b double")
-    fit = km.fit_kmeans(df, ["a", "b"], k=5, starts=3, sample_size=3)
+    fit = km.lloyd(df, ["a", "b"], np.zeros((3, 5, 2)))
     got = km.assign(df, ["a", "b"], fit.centers).toPandas().merge(df.toPandas(), on="sk_loan_fact")
     assert sorted(got.cluster_label.unique()) == [0, 1, 2, 3, 4]
     means = got.groupby("cluster_label")[["a", "b"]].mean().to_numpy()
