@@ -48,7 +48,7 @@ def raw_features(loans: DataFrame) -> DataFrame:
 def exact_medians(df: DataFrame, cols: list[str], key: str = "sk_loan_fact") -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
     long_df = df.select(key, *cols).unpivot([key], cols, "variable", "value")
-    q = grouped_quantiles(long_df, ["variable"], "value", key, {"median": 0.5})
+    q = grouped_quantiles(long_df, ["variable"], "value", {"median": 0.5})
     got = {r["variable"]: r["median"] for r in q.collect()}
     return {c: (float(got[c]) if got.get(c) is not None else None) for c in cols}
 

@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscope.operators.common import stored
 from loanscope.session import shared_dir
 
 _LOW_BITS = 33
+# Percentile sketches are off by at most n / SKETCH_ACCURACY ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
@@ -84,38 +87,66 @@ def quantile_buckets(df: DataFrame, value: str, key: str, n: int, method: str =
     return ranked.withColumn(bucket_col, tile(F.col("_rank"), F.col("_n"), n))
 
 
-def grouped_quantiles(long_df: DataFrame, groups: list[str], value: str, key: str,
-                      probs: dict[str, float], partitions: int | None = None) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group, without per-group buffers.
+def _counted_cells(vals: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+                   margin: float) -> DataFrame:
+    """Per group, the values near the wanted ranks with their counts, and one count for every stretch between them.
+
+    The stretches (``_gap``) follow the bound of the nearest range below, so
+    that running sums over (``_v``, ``_gap``) are true ranks.  ``_before``
+    counts a group's values in earlier cells, ``n`` all of them.
+    """
+    v = F.col(value)
+    wanted = [min(1.0, max(0.0, q)) for p in probs.values() for q in (p - margin, p + margin)]
+    sketch = stored(vals.groupBy(*groups).agg(
+        F.count("*").alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.percentile_approx(v, F.array(*[F.lit(q) for q in wanted]), F.lit(SKETCH_ACCURACY)).alias("_b")))
+    bounds = [F.col("_min") if q == 0 else F.col("_max") if q == 1 else F.col("_b")[i] for i, q in enumerate(wanted)]
+    near, below = F.lit(False), F.lit(None)
+    for lo, hi in zip(bounds[::2], bounds[1::2]):
+        near = near | v.between(lo, hi)
+        below = F.greatest(below, F.when(v > hi, hi))
+    cells = (vals.join(sketch, groups).withColumn("_gap", ~near).withColumn("_v", F.when(near, v).otherwise(below))
+             .groupBy(*groups, "_v", "_gap").agg(F.count("*").alias("_c"), F.first("n").alias("n")))
+    # Ranges of cells are summed first, so that no group has to fit into one task.
+    ranged = stored(cells.repartitionByRange(_partitions(vals.sparkSession, None), *groups, "_v", "_gap")
+                    .withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*groups, "_pid").agg(F.sum("_c").alias("_sum")).select(
+        *groups, "_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*groups, "_pid").orderBy("_v", "_gap").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_in", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
+            .join(offsets, [*groups, "_pid"]).withColumn("_before", F.col("_off") + F.col("_in")))
+
+
+def grouped_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, without sorting the values.
 
     Quantile p of the n sorted non-NULL values v1..vn is the linear
-    interpolation at position 1 + p(n-1).  Rows are ranked once over
-    (groups, value, key) with :func:`global_rank`, so a group holding a
-    third of all rows is still spread over many tasks; only the two rows
-    around each wanted position are kept.  Returns one row per group with
-    ``n`` and one column per name in ``probs`` (NULL when n is 0).  With a
-    decimal ``value`` the interpolation is exact decimal arithmetic, so a
-    later rounding sees the true midpoint.
+    interpolation at position 1 + p(n-1).  A first pass brackets every
+    quantile with a mergeable sketch; a second counts the values inside the
+    brackets one by one and all others in bulk, so about a thousandth of the
+    values is shuffled.  Should a wanted rank lie outside its bracket, both
+    passes repeat with wider ones.  Returns one row per group that has values,
+    with ``n`` and one column per name in ``probs``.  With a decimal ``value``
+    the interpolation is exact decimal arithmetic, so a later rounding sees
+    the true midpoint.  The groups' columns must not be NULL.
     """
-    vals = long_df.filter(F.col(value).isNotNull()).select(*groups, key, value)
-    order = [F.col(g).asc_nulls_last() for g in groups] + [F.col(value).asc(), F.col(key).asc()]
-    ranked = global_rank(vals, order, partitions=partitions).drop("_n")
-    stats = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count("*").alias("n"))
+    vals = long_df.filter(F.col(value).isNotNull()).select(*groups, value)
     pos = {name: F.lit(1.0) + F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
-    local = F.col("_rank") - F.col("_first") + 1
-    near = None
-    for name in probs:
-        hit = (local == F.floor(pos[name])) | (local == F.ceil(pos[name]))
-        near = hit if near is None else near | hit
-    picked = ranked.join(stats, groups).filter(near)
-    aggs = []
-    for name in probs:
-        lo = F.max(F.when(local == F.floor(pos[name]), F.col(value)))
-        hi = F.max(F.when(local == F.ceil(pos[name]), F.col(value)))
-        aggs += [lo.alias(f"_{name}_lo"), hi.alias(f"_{name}_hi"),
-                 F.first((pos[name] - F.floor(pos[name])).cast("decimal(20,10)")).alias(f"_{name}_f")]
-    got = picked.groupBy(*groups).agg(*aggs)
-    out = stats.join(got, groups, "left")
-    return out.select(*groups, "n", *[
+    margin = 3 / SKETCH_ACCURACY
+    while True:
+        cells = _counted_cells(vals, groups, value, probs, margin)
+        aggs, missed = [F.first("n").alias("n")], F.lit(False)
+        for name in probs:
+            for end, rank in (("lo", F.floor(pos[name])), ("hi", F.ceil(pos[name]))):
+                here = (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
+                missed = missed | (here & F.col("_gap"))
+                aggs.append(F.max(F.when(here, F.col("_v"))).alias(f"_{name}_{end}"))
+            aggs.append(F.first((pos[name] - F.floor(pos[name])).cast("decimal(20,10)")).alias(f"_{name}_f"))
+        found = stored(cells.groupBy(*groups).agg(*aggs, F.max(missed).alias("_missed")))
+        if found.filter("_missed").isEmpty():
+            break
+        margin *= 30
+    return found.select(*groups, "n", *[
         (F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")))
         .alias(name) for name in probs])

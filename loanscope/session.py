@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +29,17 @@ def get_spark(master: str | None = None, app_name: str = "loanscope",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, which run its kernels wherever the session was started."""
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='loanscope-package-')}/{package.name}", "zip",
+                                  package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,7 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
         path = current
     if not path and spark.sparkContext.master.startswith("local"):
         # A local session runs in one process, so its own scratch folder is shared by all tasks.
-        import tempfile
         path = tempfile.mkdtemp(prefix="loanscope-checkpoints-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")

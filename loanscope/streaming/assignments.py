@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators.current import current_assignments
 from loanscope.schemas import ASSIGNMENT_DDL
-from loanscope.streaming.latest import changes_only, read_log, run_to_log, stream_source
+from loanscope.streaming.latest import log_latest, read_latest, stream_source
 
-GROUP = "assignment_changes"
+KEYS = ["algorithm", "sk_loan_fact"]
 
 
-def _row(row: dict, sign: int) -> dict:
-    return row
+def _log(out_root: str) -> str:
+    return f"{out_root}/assignment_changes"
 
 
 def start_assignment_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                             available_now: bool = True, max_files: int | None = None):
-    """Start (or resume) the stream; only deliveries newer than the current one are logged."""
+    """Start (or resume) the stream of deliveries."""
     stream = stream_source(spark, source, ASSIGNMENT_DDL, max_files)
-    fn = changes_only(["algorithm", "sk_loan_fact"], "created_at", retract=None, emit=_row)
-    return run_to_log(stream, ["algorithm", "sk_loan_fact"], fn, ASSIGNMENT_DDL, out_root, GROUP,
-                      checkpoint, available_now)
+    return log_latest(stream, KEYS, "created_at", _log(out_root), checkpoint, available_now)
 
 
 def current_from_stream(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest logged delivery per (algorithm, loan)."""
-    return current_assignments(read_log(spark, out_root, GROUP, ASSIGNMENT_DDL))
+    return read_latest(spark, _log(out_root), ASSIGNMENT_DDL, KEYS, "created_at")

@@ -1,105 +1,43 @@
 """Streaming "latest row per key wins" with an append-only change log.
 
-A stateful operator (``applyInPandasWithState``) keeps, per key, the
-timestamp of the current row and passes on only rows that replace it: a
-repeated or late row with an older timestamp changes nothing.  Each
-micro-batch's output is published to a change log with its batch id in
-the commit record, so a batch replayed after a failure is skipped instead
-of applied twice.  Readers reduce the log (a hash aggregation), so the
-sink never rewrites earlier results.
+A streaming aggregation keeps the current row of every key in Spark's state
+store and passes on each key that a micro-batch touched.  Every batch is
+appended to a log of Parquet files; readers take the latest row per key from
+it.  A batch that is replayed after a failure appends rows that the log has
+already, which changes no result, so no record of applied batches is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from loanscope.sources.publish import commit_log, publish, version_path
-
-STATE_SCHEMA = "ts long, payload string"
 
+from loanscope.operators.current import latest_per_key
 
-def _micros(s: pd.Series) -> pd.Series:
-    return pd.to_datetime(s).astype("int64") // 1000
 
+def log_latest(stream: DataFrame, keys: list[str], ts: str, log: str, checkpoint: str, available_now: bool = True):
+    """Start (or resume) a stream that appends the current row of every changed key to ``log``.
 
-def changes_only(keys: list[str], ts: str, retract: Callable[[dict], dict] | None,
-                 emit: Callable[[dict, int], dict]):
-    """Build the per-key state function.
-
-    ``emit(row, sign)`` turns a row into an output record; with
-    ``retract`` the previous current row is also emitted with sign -1 when
-    it is replaced (its payload is kept in state as JSON).
+    No watermark is set, since a late restatement must still count: the state
+    holds one row per key.
     """
-    import json
-
-    def fn(key, batches: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf["_ts"] = _micros(pdf[ts])
-        best = pdf.loc[pdf["_ts"].idxmax()]
-        new_ts = int(best["_ts"])
-        out = []
-        if state.exists:
-            old_ts, payload = state.get
-            if new_ts <= old_ts:
-                return iter([])
-            if retract is not None:
-                out.append(emit(json.loads(payload), -1))
-        row = {c: (None if pd.isna(best[c]) else best[c]) for c in pdf.columns if not c.startswith("_")}
-        payload_row = {k: (v.isoformat() if hasattr(v, "isoformat") else
-                           (v.item() if hasattr(v, "item") else v)) for k, v in row.items()}
-        state.update((new_ts, json.dumps(payload_row)))
-        out.append(emit(row, 1))
-        return iter([pd.DataFrame(out)])
-
-    return fn
+    row = F.struct(*stream.columns)
+    current = stream.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max_by(row, F.col(ts)).alias("_row"))
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select("_row.*").write.mode("append").parquet(log)
 
-def run_to_log(stream: DataFrame, keys: list[str], fn, output_schema: str, out_root: str, group: str,
-               checkpoint: str, available_now: bool = True, timeout: float | None = None):
-    """Run the stateful filter and publish each micro-batch's output to the change log."""
-    spark = stream.sparkSession
-    changes = stream.groupBy(*keys).applyInPandasWithState(
-        fn, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if committed_batches(spark, out_root, group).intersection({str(batch_id)}):
-            return
-        publish(spark, out_root, group, {"changes": batch}, note=str(batch_id))
-
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout)
+        query.awaitTermination()
     return query
 
 
-def committed_batches(spark: SparkSession, out_root: str, group: str) -> set[str]:
-    try:
-        return {r["note"] for r in commit_log(spark, out_root, group).select("note").collect()}
-    except Exception as err:  # no commit yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
-
-
-def read_log(spark: SparkSession, out_root: str, group: str, schema: str) -> DataFrame:
-    """All committed change rows of ``group`` (one read over every committed batch folder)."""
-    try:
-        versions = [r["version"] for r in commit_log(spark, out_root, group).select("version").collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            versions = []
-        else:
-            raise
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(out_root, group, v, "changes") for v in versions])
+def read_latest(spark: SparkSession, log: str, schema: str, keys: list[str], ts: str) -> DataFrame:
+    """The current row of every key in ``log``."""
+    return latest_per_key(spark.read.schema(schema).parquet(log), keys, ts)
 
 
 def stream_source(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
@@ -116,5 +54,3 @@ def stream_source(spark: SparkSession, path: str, ddl: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
-
-

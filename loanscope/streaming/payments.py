@@ -7,38 +7,26 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.labels import OVERDUE_STATUS
 from loanscope.schemas import PAYMENT_DDL
-from loanscope.streaming.latest import changes_only, read_log, run_to_log, stream_source
+from loanscope.streaming.latest import log_latest, read_latest, stream_source
 
-GROUP = "payment_flag_changes"
-CHANGE_SCHEMA = "sk_loan_fact long, d_payments long, d_overdue long, d_default long"
+COLUMNS = ["sk_payment_fact", "sk_loan_fact", "sk_payment_status", "days_late", "extract_ts"]
 
 
-def _contribution(row: dict, sign: int) -> dict:
-    status = row.get("sk_payment_status")
-    late = row.get("days_late")
-    overdue = status is not None and int(status) == OVERDUE_STATUS
-    default = overdue or (late is not None and int(late) > 90)
-    return {"sk_loan_fact": row.get("sk_loan_fact"), "d_payments": sign,
-            "d_overdue": sign * int(overdue), "d_default": sign * int(default)}
+def _log(out_root: str) -> str:
+    return f"{out_root}/payment_changes"
 
 
 def start_payment_flags(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                         available_now: bool = True, max_files: int | None = None):
-    """Start (or resume) the stream; each replaced payment row is retracted from its loan."""
-    stream = stream_source(spark, source, PAYMENT_DDL, max_files).select(
-        "sk_payment_fact", "sk_loan_fact", "sk_payment_status", "days_late", "extract_ts")
-    fn = changes_only(["sk_payment_fact"], "extract_ts", retract=_contribution, emit=_contribution)
-    return run_to_log(stream, ["sk_payment_fact"], fn, CHANGE_SCHEMA, out_root, GROUP, checkpoint,
-                      available_now)
+    """Start (or resume) the stream of payment extracts."""
+    stream = stream_source(spark, source, PAYMENT_DDL, max_files).select(*COLUMNS)
+    return log_latest(stream, ["sk_payment_fact"], "extract_ts", _log(out_root), checkpoint, available_now)
 
 
 def payment_flags(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current per-loan flags: the change log summed per loan."""
-    log = read_log(spark, out_root, GROUP, CHANGE_SCHEMA)
-    per = log.groupBy("sk_loan_fact").agg(F.sum("d_payments").alias("payments"),
-                                          F.sum("d_overdue").alias("overdue_payments"),
-                                          F.sum("d_default").alias("defaults"))
-    return per.filter(F.col("payments") > 0).select(
-        "sk_loan_fact", F.col("payments").cast("bigint").alias("payments"),
-        F.col("overdue_payments").cast("bigint").alias("overdue_payments"),
-        (F.col("defaults") > 0).alias("is_default"))
+    """Current per-loan flags, from the latest logged row of every payment."""
+    rows = read_latest(spark, _log(out_root), PAYMENT_DDL, ["sk_payment_fact"], "extract_ts").select(*COLUMNS)
+    overdue = F.coalesce(F.col("sk_payment_status") == OVERDUE_STATUS, F.lit(False))
+    return rows.groupBy("sk_loan_fact").agg(
+        F.count("*").alias("payments"), F.count_if(overdue).alias("overdue_payments"),
+        F.max(overdue | (F.coalesce("days_late", F.lit(0)) > 90)).alias("is_default"))

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,19 @@ def test_pca_matches_numpy(spark, small):
         np.testing.assert_allclose(pcs[f"pc{r + 1}"].to_numpy(), xc @ v, atol=1e-8)
     assert abs(np.corrcoef(pcs["pc1"], pcs["pc2"])[0, 1]) < 1e-6
     assert pcs["pc1"].var() >= pcs["pc2"].var()
+
+
+def test_grouped_quantiles_with_ties_and_a_large_group(spark):
+    from loanscope.operators.quantiles import grouped_quantiles
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"g": np.where(rng.random(30_000) < 0.9, "hot", "rare"),
+                         "value": np.where(rng.random(30_000) < 0.4, 7.0, rng.normal(5, 4, 30_000).round(3))})
+    rows.loc[len(rows)] = ["single", 2.5]
+    rows.loc[0] = ["empty", np.nan]
+    got = grouped_quantiles(spark.createDataFrame(rows).withColumn("value", F.nanvl("value", F.lit(None))), ["g"], "value",
+                            {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 0.999}).toPandas().set_index("g")
+    assert sorted(got.index) == ["hot", "rare", "single"]
+    for g, own in rows.dropna().groupby("g"):
+        assert got.loc[g, "n"] == len(own)
+        assert np.allclose(got.loc[g, ["low", "q1", "median", "high"]].astype(float),
+                           np.quantile(own.value, [0, 0.25, 0.5, 0.999]))
