@@ -242,18 +242,10 @@ def _sums_frame(q: pd.DataFrame, labels: np.ndarray, sums: np.ndarray) -> pd.Dat
     })
 
 
-def _distance_sums(q: pd.DataFrame, ref_xy: np.ndarray, ref_lab: np.ndarray,
-                   labels: np.ndarray, dims: list[str]) -> pd.DataFrame:
-    """Sum of distances from each query point to the reference points of each label."""
-    sums = np.zeros((len(q), len(labels)))
-    _accumulate(sums, q[dims].to_numpy(dtype=float), ref_xy, np.searchsorted(labels, ref_lab))
-    return _sums_frame(q, labels, sums)
-
-
 def _score_points(sums: DataFrame, sizes: DataFrame) -> DataFrame:
     """Silhouette value of each scored point from its per-cluster distance sums."""
     own_n = F.col("n")
-    j = sums.join(F.broadcast(sizes.withColumnRenamed("label", "ref_label")), "ref_label")
+    j = sums.join(sizes.withColumnRenamed("label", "ref_label"), "ref_label")
     per = j.groupBy("sk_loan_fact", "label").agg(
         F.max(F.when(F.col("ref_label") == F.col("label"), F.col("dist_sum"))).alias("own_sum"),
         F.max(F.when(F.col("ref_label") == F.col("label"), own_n)).alias("own_n"),
@@ -264,12 +256,26 @@ def _score_points(sums: DataFrame, sizes: DataFrame) -> DataFrame:
     return per.select("sk_loan_fact", s.alias("s"))
 
 
-def _labels_and_sizes(points: DataFrame, max_clusters: int = 100_000):
+def _sizes(points: DataFrame) -> tuple[DataFrame, int, int]:
+    """Points per cluster, and the numbers of points and clusters."""
     sizes = points.groupBy("label").agg(F.count("*").alias("n"))
-    rows = sizes.limit(max_clusters + 1).collect()
-    if len(rows) > max_clusters:
-        raise ValueError(f"more than {max_clusters} clusters")
-    return sizes, np.array(sorted(r["label"] for r in rows), dtype=np.int64), sum(r["n"] for r in rows)
+    n, clusters = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    return sizes, n, clusters
+
+
+def _distance_sums(q: pd.DataFrame, dims: list[str], refs) -> pd.DataFrame:
+    """Sum of distances from each query point to the points of each label in ``refs``, pairs of positions and labels."""
+    qxy = q[dims].to_numpy(dtype=float)
+    known, sums = np.zeros(0, dtype=np.int64), np.zeros((len(q), 0))
+    for xy, labels in refs:
+        fresh = np.setdiff1d(labels, known)
+        if len(fresh):
+            merged = np.union1d(known, fresh)
+            wider = np.zeros((len(q), len(merged)))
+            wider[:, np.searchsorted(merged, known)] = sums
+            known, sums = merged, wider
+        _accumulate(sums, qxy, xy, np.searchsorted(known, labels))
+    return _sums_frame(q, known, sums)
 
 
 def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384,
@@ -283,8 +289,8 @@ def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384,
     materialised.  For large tables use :func:`sampled_silhouette`.
     """
     spark = points.sparkSession
-    sizes, labels, n = _labels_and_sizes(points)
-    if n < 3 or len(labels) < 2:
+    sizes, n, clusters = _sizes(points)
+    if n < 3 or clusters < 2:
         return spark.createDataFrame([(0.0, int(n))], "silhouette double, n long")
     nq = max(1, math.ceil(n / block))
     nr = max(1, math.ceil(n / ref_block))
@@ -295,13 +301,10 @@ def silhouette(points: DataFrame, block: int = 2048, ref_block: int = 16384,
     ref = (points.withColumn("rb", F.pmod(F.xxhash64(F.col("sk_loan_fact"), F.lit(7)), F.lit(nr)))
            .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
            .select("qb", "rb", F.col("label").alias("rlabel"), *[F.col(d).alias(f"r_{d}") for d in dims]))
-    bl = spark.sparkContext.broadcast(labels)
 
     def kernel(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"sk_loan_fact": [], "label": [], "ref_label": [], "dist_sum": []})
-        return _distance_sums(q, r[[f"r_{d}" for d in dims]].to_numpy(dtype=float),
-                              r["rlabel"].to_numpy(dtype=np.int64), bl.value, dims)
+        return _distance_sums(q, dims, [(r[[f"r_{d}" for d in dims]].to_numpy(dtype=float),
+                                         r["rlabel"].to_numpy(dtype=np.int64))])
 
     sums = (query.groupBy("qb", "rb").cogroup(ref.groupBy("qb", "rb"))
             .applyInPandas(kernel, SUMS_SCHEMA)
@@ -322,28 +325,18 @@ def sampled_silhouette(points: DataFrame, sample_size: int = 20_000, seed: int =
     """
     spark = points.sparkSession
     dims = list(dims)
-    sizes, labels, n = _labels_and_sizes(points)
+    sizes, n, clusters = _sizes(points)
     m = min(n, sample_size)
-    if n < 3 or len(labels) < 2:
+    if n < 3 or clusters < 2:
         return spark.createDataFrame([(0.0, int(m), int(n))], "silhouette double, sample_size long, n long")
     sample = (points.withColumn("_h", F.xxhash64(F.col("sk_loan_fact"), F.lit(seed)))
               .orderBy("_h", "sk_loan_fact").limit(m)
               .select("sk_loan_fact", "label", *dims).toPandas())
     bs = spark.sparkContext.broadcast(sample)
-    bl = spark.sparkContext.broadcast(labels)
 
     def kernel(batches):
-        q, lab = bs.value, bl.value
-        qxy = q[dims].to_numpy(dtype=float)
-        sums = np.zeros((len(q), len(lab)))
-        seen = False
-        for ref in batches:
-            if len(ref):
-                seen = True
-                _accumulate(sums, qxy, ref[dims].to_numpy(dtype=float),
-                            np.searchsorted(lab, ref["label"].to_numpy(dtype=np.int64)))
-        if seen:
-            yield _sums_frame(q, lab, sums)
+        yield _distance_sums(bs.value, dims, ((ref[dims].to_numpy(dtype=float), ref["label"].to_numpy(dtype=np.int64))
+                                              for ref in batches))
 
     parts = partitions or spark.sparkContext.defaultParallelism
     sums = (points.select("label", *dims).repartition(parts)

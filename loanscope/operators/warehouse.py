@@ -108,20 +108,32 @@ def not_null_violations(df: DataFrame, table: str, column: str) -> DataFrame:
     return df.agg(*_violations(table, "not_null", column, F.count_if(F.col(column).isNull())))
 
 
-def foreign_key_violations(child: DataFrame, table: str, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Child rows with a non-NULL value absent from ``parent_keys`` (one column, named ``_pk``).
+def _per_column(row: DataFrame, table: str, rule: str, columns: list[str]) -> DataFrame:
+    """One row per column from one row that holds a count under each column's name."""
+    counts = F.array(*[F.struct(*_violations(table, rule, c, F.coalesce(F.col(c), F.lit(0)))) for c in columns])
+    return row.select(F.inline(counts))
 
-    The child is first counted per value, so the anti join moves one row
-    per distinct value rather than one per row.
+
+def foreign_key_violations(child: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Child rows with a non-NULL value absent from the parent's keys, per column.
+
+    ``parents`` maps each column to its parent's keys (one column, named
+    ``_pk``).  One scan counts the rows per column and value, so the join
+    moves one row per distinct value rather than one per row.
     """
-    per = (child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("c"))
-           .join(parent_keys.select(F.col("_pk").alias(column)).distinct(), column, "left_anti"))
-    return per.agg(*_violations(table, "foreign_key", column, F.coalesce(F.sum("c"), F.lit(0))))
+    columns = list(parents)
+    counts = (child.select(*columns).unpivot([], columns, "_col", "_pk").filter(F.col("_pk").isNotNull())
+              .groupBy("_col", "_pk").agg(F.count("*").alias("_c")))
+    keys = union_all([k.select(F.lit(c).alias("_col"), "_pk") for c, k in parents.items()]).distinct()
+    missing = counts.join(keys, ["_col", "_pk"], "left_anti")
+    row = missing.agg(*[F.sum(F.when(F.col("_col") == c, F.col("_c"))).alias(c) for c in columns])
+    return _per_column(row, table, "foreign_key", columns)
 
 
-def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> list[DataFrame]:
+def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
+    """Values longer than their column's limit, from one scan."""
     row = df.agg(*[F.count_if(F.length(F.col(c)) > n).alias(c) for c, n in limits.items()])
-    return [row.select(*_violations(table, "length", c, F.col(c))) for c in limits]
+    return _per_column(row, table, "length", list(limits))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

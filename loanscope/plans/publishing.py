@@ -14,6 +14,7 @@ from loanscope.operators import economics as econ_ops
 from loanscope.operators import evaluation as ev
 from loanscope.operators import profiling as prof
 from loanscope.operators import reports
+from loanscope.operators.common import stored
 from loanscope.operators.current import primary_assignment
 from loanscope.plans.portfolio import PORTFOLIO_KPIS_SQL
 from loanscope.plans.profiling import COMPOSITION_DIMS
@@ -90,20 +91,35 @@ def _maybe(w: Warehouse, name: str) -> DataFrame | None:
         return None
 
 
-def report_document(spark: SparkSession, root: str, scatter_points: int = 2000,
+def position_counts(points: DataFrame, bins: int = 50) -> DataFrame:
+    """Points per cluster and cell of a ``bins`` x ``bins`` grid over all positions, at the cell's centre.
+
+    Points without a position are left out.
+    """
+    placed = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    span = _one(placed, F.struct(*[f(c).alias(f"{f.__name__}_{c}") for c in "xy" for f in (F.min, F.max)]))
+    cells = placed.withColumn("_s", span)
+    for c in "xy":
+        lo, width = F.col(f"_s.min_{c}"), (F.col(f"_s.max_{c}") - F.col(f"_s.min_{c}")) / bins
+        cell = F.least(F.floor(F.coalesce(F.try_divide(F.col(c) - lo, width), F.lit(0.0))), F.lit(bins - 1))
+        cells = cells.withColumn(c, lo + (cell + 0.5) * width)
+    return cells.groupBy("cluster_label", "x", "y").agg(F.min("name").alias("name"), F.count("*").alias("n"))
+
+
+def report_document(spark: SparkSession, root: str,
                     generated: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The dashboard document as one row of nested columns, plus the full scatter table.
 
     Every section is a small aggregate (per cluster, variable or category)
-    gathered into arrays and maps; only the scatter section is capped, by a
-    fixed hash order, while all points go to the separate scatter table.
+    gathered into arrays and maps.  The scatter section counts all points on a
+    grid; the points themselves go to the separate scatter table.
     """
     w = Warehouse(spark, root)
     loans, assigns = w.loans(), w.assignments()
     products, branches = _maybe(w, "dim_product"), _maybe(w, "dim_branch")
     customers, comparison = _maybe(w, "dim_customer"), _maybe(w, "algo_comparison")
     econ = wide_economics(w)
-    prim = primary_assignment(assigns, loans)
+    prim = stored(primary_assignment(assigns, loans))
     profile = reports.segment_profile(reports.labelled_economics(prim, econ)).cache()
     kpis = reports.portfolio_kpis(econ)
     label = F.col("cluster_label")
@@ -179,10 +195,8 @@ def report_document(spark: SparkSession, root: str, scatter_points: int = 2000,
         "dimension", F.struct("categories", "rows")))))
 
     points = prof.embedding_points(prim)
-    scatter_src = (points.withColumn("_h", F.xxhash64("sk_loan_fact", F.lit(17)))
-                   .orderBy("_h").limit(scatter_points))
-    scatter = _one(scatter_src, F.collect_list(F.struct(num(F.col("x")).alias("x"), num(F.col("y")).alias("y"),
-                                                        F.col("cluster_label").alias("cluster"), "name")))
+    scatter = _one(position_counts(points), F.array_sort(F.collect_list(F.struct(
+        F.col("cluster_label").alias("cluster"), num(F.col("x")).alias("x"), num(F.col("y")).alias("y"), "name", "n"))))
 
     empty_top = F.array().cast("array<struct<product:string>>")
     top5 = empty_top
@@ -223,8 +237,7 @@ def report_document(spark: SparkSession, root: str, scatter_points: int = 2000,
     stamp = generated or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     meta = F.struct(F.lit("spark").alias("source"), F.lit(root).alias("db"), F.lit(True).alias("live"),
                     F.lit(stamp).alias("generated"),
-                    F.lit(f"scatter holds {scatter_points} points by a fixed hash order; "
-                          "all points are in the scatter table").alias("note"))
+                    F.lit("scatter counts points on a grid; all points are in the scatter table").alias("note"))
     doc = spark.range(1).select(
         meta.alias("meta"), kpi.alias("kpi"), F.array(*[F.lit(v) for v in VARS7]).alias("vars"),
         clusters_arr.alias("clusters"), profile_norm.alias("profile_norm"), boxplot.alias("boxplot"),
@@ -238,9 +251,8 @@ def export_report(spark: SparkSession, root: str, out_root: str | None = None) -
     """Build the dashboard document, write it as JSON with its scatter table, and return it."""
     doc, points = report_document(spark, root)
     out = out_root or output_root(spark)
-    publish(spark, out, "dashboard", {"scatter": points})
-    publish(spark, out, "dashboard_json", {"report": doc.coalesce(1)}, fmt="json",
+    publish(spark, out, "dashboard", {"scatter": points, "report": doc.coalesce(1)}, fmt={"report": "json"},
             options={"ignoreNullFields": "false"})
-    return read_published(spark, out, "dashboard_json", "report", fmt="json", schema=doc.schema)
+    return read_published(spark, out, "dashboard", "report", fmt="json", schema=doc.schema)
 
 

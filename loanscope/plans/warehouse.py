@@ -129,14 +129,12 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
         frames.append(wh.primary_key_violations(w.table(table).select(key), table, key))
     for table, col in NOT_NULL.items():
         frames.append(wh.not_null_violations(w.table(table).select(col), table, col))
-    for child, col, parent in FOREIGN_KEYS:
-        parent_keys = w.table(parent).select(F.col(TABLE_KEY[parent]).alias("_pk"))
-        frames.append(wh.foreign_key_violations(w.table(child).select(col), child, col, parent_keys))
     codes = spark.range(1, len(PAYMENT_STATUS_CODES) + 1).select(F.col("id").alias("_pk"))
-    frames.append(wh.foreign_key_violations(w.payments().select("sk_payment_status"), "fact_loan_payment",
-                                            "sk_payment_status", codes))
-    for table, limits in LENGTH_LIMITS.items():
-        frames += wh.length_violations(w.table(table).select(*limits), table, limits)
+    parents = {"fact_loan_lending": {}, "fact_loan_payment": {"sk_payment_status": codes}}
+    for child, col, parent in FOREIGN_KEYS:
+        parents[child][col] = w.table(parent).select(F.col(TABLE_KEY[parent]).alias("_pk"))
+    frames += [wh.foreign_key_violations(w.table(child), child, keys) for child, keys in parents.items()]
+    frames += [wh.length_violations(w.table(table), table, limits) for table, limits in LENGTH_LIMITS.items()]
     return wh.union_all(frames)
 
 

@@ -23,6 +23,8 @@ def test_export_report_document(spark, odd, scratch_dir):
     assert set(doc) == {"meta", "kpi", "vars", "clusters", "profile_norm", "boxplot", "violin", "composition",
                         "scatter", "top5_products", "top3_risk", "top3_customer", "algo_comparison"}
     assert doc["vars"] == VARS7
+    points = read_published(spark, scratch_dir, "dashboard", "scatter").where("x IS NOT NULL AND y IS NOT NULL").count()
+    assert sum(cell["n"] for cell in doc["scatter"]) == points
     kpis = run_sql(odd, P.REFRESH_REPORTS_SQL).iloc[0]
     assert doc["kpi"]["total_loans"] == kpis["total_loans"]
     labels = [c["cluster"] for c in doc["clusters"]]
@@ -35,8 +37,8 @@ def test_export_report_document(spark, odd, scratch_dir):
     ranks = [a["composite_rank"] for a in doc["algo_comparison"]]
     assert ranks == sorted(ranks)
     # The written file is plain JSON with nulls kept.
-    version = latest_version(spark, scratch_dir, "dashboard_json")
-    folder = os.path.join(scratch_dir, "dashboard_json", f"v={version}", "report")
+    version = latest_version(spark, scratch_dir, "dashboard")
+    folder = os.path.join(scratch_dir, "dashboard", f"v={version}", "report")
     part = [f for f in os.listdir(folder) if f.endswith(".json")][0]
     text = json.loads(open(os.path.join(folder, part)).readline())
     assert "bic" in text["algo_comparison"][0]
