@@ -34,10 +34,16 @@ _BLOCKS = frozenset(
 #: Elements that never hold the article's text.
 _AROUND = frozenset("aside button datalist dialog fieldset footer form head header input label menu nav select".split())
 #: Words in class, id or role that mark what surrounds an article.
-_AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+_AROUND_WORDS = (
+    r"(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|"
-    r"share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)")
+_AROUND_NAMES = re.compile(rf"(?:^|[\s_-]){_AROUND_WORDS}(?:$|[\s_-])", re.I)
+#: Inside an article only whole names count, as ids there are often made from headings: related-work, search-methods.
+_WHOLE_NAMES = re.compile(rf"(?:^|\s){_AROUND_WORDS}(?:$|\s)", re.I)
+#: Readers' comments are often articles themselves, but not the page's.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments|replies|disqus)(?:$|\s)", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: An opening tag of these ends an open element of the same kind, as browsers read it.
@@ -48,10 +54,10 @@ _CLOSES = {"p": _BLOCKS, "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}),
 class Element:
     """An element with its children in order: elements, or runs of text still with character references."""
 
-    __slots__ = ("children", "name", "names")
+    __slots__ = ("children", "holds_article", "name", "names")
 
     def __init__(self, name: str, names: str = ""):
-        self.name, self.names, self.children = name, names, []
+        self.name, self.names, self.children, self.holds_article = name, names, [], False
 
 
 def parse(page: str) -> Element:
@@ -87,6 +93,11 @@ def parse(page: str) -> Element:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag)) if "=" in tag else ""
         element = Element(name, names + (" \0hidden" if tag and _HIDDEN.search(tag) else ""))
         stack[-1].children.append(element)
+        if name in ("article", "main"):
+            for holder in reversed(stack):
+                if holder.holds_article:
+                    break
+                holder.holds_article = True
         if name not in _VOID and not tag.endswith("/"):
             stack.append(element)
     if at < len(page):
@@ -106,10 +117,10 @@ def _walk(root: Element) -> list[tuple[Element, bool]]:
 
 
 def subtree_hashes(root: Element) -> dict[int, int]:
-    """Hash of every subtree outside articles, by the element's ``id()``; those without text are left out."""
+    """Hash of every subtree outside articles, by the element's ``id()``; those without text or with an article are left out."""
     hashes: dict[int, int] = {}
     for element, inside in reversed(_walk(root)):
-        if inside or element.name in ("article", "main", "html", "body", ""):
+        if inside or element.holds_article or element.name in ("article", "main", "html", "body", ""):
             continue
         parts = [element.name]
         for child in element.children:
@@ -123,6 +134,19 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return hashes
 
 
+def _surrounds(element: Element, inside: bool) -> bool:
+    """Whether tag or names tell that the element only surrounds an article; ``inside`` one, fewer names do."""
+    if element.name in ("html", "body", "article", "main"):
+        return False
+    if element.holds_article:
+        return bool(_COMMENTS.search(element.names))
+    if element.name in _AROUND and not (element.name == "header" and inside) or element.names.endswith("\0hidden"):
+        return True
+    if inside:
+        return element.name not in _HEADINGS and bool(_WHOLE_NAMES.search(element.names))
+    return bool(_AROUND_NAMES.search(element.names))
+
+
 def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> str:
     """Text blocks of the page's articles, or of its body where it has none, one per line."""
     root = parse(page)
@@ -146,8 +170,7 @@ def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> s
         elif isinstance(node, str):
             if inside or not articles:
                 line.append(node)
-        elif node.name in _AROUND and not (node.name == "header" and inside) or hashes.get(id(node)) in template or (
-                node.names and (node.names.endswith("\0hidden") or _AROUND_NAMES.search(node.names)) and node.name not in ("html", "body", "article", "main")):
+        elif hashes.get(id(node)) in template or _surrounds(node, inside):
             continue
         else:
             inside = inside or node.name in ("article", "main")

@@ -192,6 +192,16 @@ def test_page_text(spark):
     assert got[21].text == got[22].text == "" and got[23].text.startswith("cut") and got[24].text == "deep"
 
 
+@pytest.mark.parametrize("wrapper", ['div id="page"', 'form id="all"', 'div class="has-sidebar"', "nav"])
+def test_articles_survive_what_surrounds_them(spark, wrapper):
+    name = wrapper.split()[0]
+    page = (f"<body><{wrapper}><ul><li>Same links</li></ul><article><h2 id='search'>Search {{0}}</h2><section id='related-work'>Work {{0}}</section>"
+            f"<div class='related'>More</div></article><footer>Same end</footer></{name}><div id='comments'><article>Nice</article></div></body>")
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(10)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Search {i}\nWork {i}" for i in range(10)}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     copy = "<p>same</p>" * 20
     rows = [(5, "http://a/", copy), (3, "http://b/", copy), (9, None, copy), (1, "u", None), (2, "u", ""), (4, "u", "short"), (6, "u", "short"), (7, "u v", "é" * 90)]
