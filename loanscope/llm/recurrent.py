@@ -5,17 +5,20 @@ commonest words form classes whose members the network tells apart, the next
 ones form classes in which a word has its relative frequency, and all rarer
 words, unseen ones included, form the last class.  A word's probability is that
 of its class, which the network predicts from the words before, times its
-probability within the class.  So every text has a probability, while the
+probability within the class.  The network learns from all training texts: in
+each round every task trains a copy on its own texts, and the copies' weights
+are averaged.  So every text has a probability, while the
 network and the dictionary sent to the tasks keep a fixed size; counts of rarer
 words come from a join with the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,12 @@ HEAD = CLASSES * CLASS_WORDS
 MIDDLE = 8
 ALL_CLASSES = CLASSES + MIDDLE + 1
 HIDDEN = 24
-#: Documents that the network is trained on, about; texts side by side, words per truncated gradient, and steps.
-TRAIN_DOCS, STREAMS, WINDOW, STEPS = 1000, 48, 24, 500
+#: Texts side by side, words per truncated gradient, and the steps that a task takes at least in each round.
+STREAMS, WINDOW, STEPS = 192, 24, 100
+#: Rounds of training; each reads as many documents as all before it, so copies are averaged often while they change most.
+ROUNDS = 5
+#: Tokens that a training task has at least, if there are so many; a smaller corpus is read whole in every round.
+TASK_TOKENS = 2_000_000
 #: Words scored between two computations of the output layer.
 SCORE_WINDOW = 32
 
@@ -143,7 +150,7 @@ class Network:
         value = self.log_probabilities(np.concatenate(states), symbols[1:].ravel(), grads)
         out = grads.pop("states").reshape(steps, -1, HIDDEN)
         grads["read"], grads["carry"] = np.zeros_like(self.p["read"]), np.zeros_like(self.p["carry"])
-        later = np.zeros_like(state)
+        later, reads = np.zeros_like(state), []
         for t in range(steps - 1, -1, -1):
             before, keep, reset, new, own = trail[t]
             error = out[t] + later
@@ -151,34 +158,64 @@ class Network:
             read = np.concatenate([error * (before - new) * keep * (1 - keep), new_error * own * reset * (1 - reset), new_error], axis=1)
             carry = read.copy()
             carry[:, 2 * HIDDEN:] *= reset
-            np.add.at(grads["read"], symbols[t], read)
+            reads.append(read)
             grads["carry"] += before.T @ carry
             later = (error * keep + carry @ self.p["carry"].T) * (symbols[t] != 0)[:, None]
+        inputs = symbols[steps - 1::-1].ravel()
+        order = np.argsort(inputs, kind="stable")
+        known, first = np.unique(inputs[order], return_index=True)
+        grads["read"][known] = np.add.reduceat(np.concatenate(reads)[order], first)
         return grads, state, float(value.mean())
 
-    def train(self, texts: list[np.ndarray], steps: int = STEPS, rate: float = 0.01) -> list[float]:
-        """Fit to symbol sequences, each ending in symbol 0, and return the mean log probability of every step."""
-        line = np.concatenate([np.zeros(1, np.int32), *texts])
-        streams = min(STREAMS, max(1, (len(line) - 1) // 2))
-        length = len(line) // streams
-        grid = line[:length * streams].reshape(streams, length).T
+    def train(self, texts: Iterable[np.ndarray], steps: int = STEPS, rate: float = 0.01) -> int:
+        """Fit to all of ``texts``, symbol sequences that each end in symbol 0, and return their number of symbols.
+
+        If that takes fewer than ``steps`` steps, the texts are read again.
+        """
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        state, at, told = np.zeros((streams, HIDDEN), np.float32), 0, []
-        for n in range(1, steps + 1):
-            if at + 2 > length:
-                state, at = np.zeros_like(state), 0
-            part = grid[at:at + WINDOW + 1]
-            at += WINDOW
-            grads, state, value = self.gradients(part, state)
-            told.append(value)
-            size = (len(part) - 1) * streams
-            for k, g in grads.items():
-                g = np.clip(g / size, -1, 1)
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= (rate * (1 - n / (steps + 1)) * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-8)).astype(np.float32)
-        return told
+        total, n, held = 0, 0, []
+
+        def learn(text: np.ndarray) -> None:
+            nonlocal n
+            line = np.concatenate([np.zeros(1, np.int32), text])
+            streams = min(STREAMS, max(1, (len(line) - 1) // (4 * WINDOW)))
+            length = -(-(len(line) - 1) // streams)
+            # Every symbol is predicted once; the last stream is filled up with ends.
+            line = np.append(line, np.zeros(length * streams + 1 - len(line), np.int32))
+            grid = line[np.arange(length + 1)[:, None] + np.arange(streams) * length]
+            state = np.zeros((streams, HIDDEN), np.float32)
+            for at in range(0, length, WINDOW):
+                part = grid[at:at + WINDOW + 1]
+                grads, state, _ = self.gradients(part, state)
+                n += 1
+                size = (len(part) - 1) * streams
+                for k, g in grads.items():
+                    g = np.clip(g / size, -1, 1)
+                    first[k] += 0.1 * (g - first[k])
+                    second[k] += 0.01 * (g * g - second[k])
+                    self.p[k] -= (rate * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-8)).astype(np.float32)
+
+        for text in texts:
+            if len(text):
+                total += len(text)
+                learn(text)
+                held = [*held, text] if n < steps else []
+        while held and n < steps:
+            for text in held:
+                learn(text)
+        return total
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take over weights from one row."""
+        at = 0
+        for name, value in self.p.items():
+            self.p[name] = flat[at:at + value.size].reshape(value.shape).astype(np.float32)
+            at += value.size
 
     def score(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log probability of each text's symbols, all texts in step; the state is carried from window to window."""
@@ -208,22 +245,52 @@ def _with_ends(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _trainer(dictionary: Dictionary):
+def _trainer(dictionary: Dictionary, weights: np.ndarray, rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = []
-        for batch in batches:
-            for _, _, words, offsets in word_chunks(batch.column(0)):
-                words, offsets = _with_ends(words, offsets)
-                symbols = dictionary.symbols[dictionary.find(words)]
-                texts += [symbols[a:b] for a, b in zip(offsets, offsets[1:])]
+        def blocks() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for _, _, words, offsets in word_chunks(batch.column(0)):
+                    yield dictionary.symbols[dictionary.find(_with_ends(words, offsets)[0])]
+
         network = Network()
-        if texts:
-            network.train(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(list(network.p)), pa.array([v.tobytes() for v in network.p.values()], pa.binary())], names=["name", "value"])
+        network.load(weights)
+        if tokens := network.train(blocks(), rate=rate):
+            yield _weights(tokens, network.flat())
 
     return run
 
 
+def _weights(tokens: int, flat: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), pa.array([flat.astype(np.float32).tobytes()], pa.binary())], names=["tokens", "weights"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of the copies' weights, each counted by its tokens."""
+    total, flat = 0, 0.0
+    for batch in batches:
+        for tokens, weights in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total, flat = total + tokens, flat + tokens * np.frombuffer(weights.as_py(), np.float32).astype(np.float64)
+    if total:
+        yield _weights(total, flat / total)
+
+
+def train_network(training: DataFrame, dictionary: Broadcast, tokens: int) -> Network:
+    """A network trained on every text of ``training`` (``doc_id, text``), which has ``tokens`` tokens."""
+    spark, network = training.sparkSession, Network()
+    tasks = max(1, tokens // TASK_TOKENS)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << ROUNDS - 1))
+    for k in range(ROUNDS):
+        part = training if tokens < TASK_TOKENS else training.where((place >= (1 << k >> 1)) & (place < 1 << k) if k else place < 1)
+        shared, rate = spark.sparkContext.broadcast(network.flat()), 0.01 * (1 - k / ROUNDS)
+        copies = part.select("text").coalesce(tasks).mapInArrow(
+            lambda rows, shared=shared, rate=rate: _trainer(dictionary.value, shared.value, rate)(rows), "tokens long, weights binary")
+        # Averaged in groups first, so that the driver gets few copies however many tasks there are.
+        means = copies.repartition(max(1, int(tasks ** 0.5))).mapInArrow(_average, copies.schema).toArrow()
+        for mean in _average(iter(means.to_batches())):
+            network.load(np.frombuffer(mean.column(1)[0].as_py(), np.float32))
+    return network
+
+
 def _scorer(dictionary: Dictionary, network: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,8 +321,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """log10 probability of every document under the network and under plain word frequencies.
 
     Documents whose ``crc32(id as text) mod 7`` is 2 are held out; word counts
-    come from all others, and the network learns from about ``TRAIN_DOCS`` of
-    them.  Tokens are the words and one end mark per text.  Columns: ``doc_id,
+    come from all others, and so does all that the network learns.  Tokens are the words and one end mark per text.  Columns: ``doc_id,
     held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens,
     base_score`` (frequencies with one added to each count), ``score``.  Null
     texts count as empty; every input row gives a row.
@@ -273,11 +339,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     words = np.concatenate([[END], top["word"].to_numpy().view(np.uint64)])
     dictionary = Dictionary(words, np.concatenate([[texts], top["n"].to_numpy()]).astype(np.float64))
     shared_words = spark.sparkContext.broadcast(dictionary)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("network")), F.lit(max(texts, 1))) < TRAIN_DOCS
-    weights = (training.where(drawn).select("text").coalesce(1)
-               .mapInArrow(lambda rows: _trainer(shared_words.value)(rows), "name string, value binary").collect())
-    network = Network()
-    network.p = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(network.p[r["name"]].shape) for r in weights} or network.p
+    network = train_network(training, shared_words, tokens)
     shared = spark.sparkContext.broadcast(network)
 
     scored = stored(plain.select(F.struct("doc_id", "held_out", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text")

@@ -233,6 +233,12 @@ def test_likelihoods(spark):
     assert recurrent.score_documents(empty(spark)).count() == 0
 
 
+def test_network_learns_from_every_text():
+    network, before = recurrent.Network(), recurrent.Network().p["read"]
+    network.train([np.append(np.full(1000, i, np.int32), np.int32(0)) for i in range(1, 101)], steps=5)
+    assert (network.p["read"] != before)[1:101].any(axis=1).all()
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     network = recurrent.Network()
