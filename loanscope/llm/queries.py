@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.llm import bpe, decontamination, html_text, near_duplicates, nearest, quality, recurrent, site_lines, warc
+from loanscope.llm import (bpe, decontamination, html_text, lexical, near_duplicates, nearest, quality, quality_rules,
+                           recurrent, site_lines, warc)
 from loanscope.llm import token_lengths as lengths
 from loanscope.llm.tables import table
 from loanscope.session import shared_dir
@@ -65,3 +66,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under a recurrent model and under word frequencies."""
     return recurrent.score_documents(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements and failed rules, and whether the current policy keeps it."""
+    ledger = quality_rules.rule_ledger(table(spark, folder, "documents"))
+    return ledger.select("*", (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("web-1").alias("kept"))

@@ -61,11 +61,12 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), ends
 
 
-def word_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_chunks(column: pa.Array, gaps: np.ndarray = _SPACE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, past last row, word hashes, word offsets per row)`` for runs of whole rows.
 
     A run holds about a megabyte of text, or one longer row.  Offsets have one
-    entry more than the run has rows.
+    entry more than the run has rows.  ``gaps`` tells for each of the 256 bytes
+    whether it parts words.
     """
     data, ends = _buffers(column)
     row, rows = 0, len(ends) - 1
@@ -73,15 +74,15 @@ def word_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, side="right")) - 1)
         part = data[ends[row]:ends[stop]]
         bounds = ends[row:stop + 1] - ends[row]
-        yield row, stop, *_hash_words(part, bounds)
+        yield row, stop, *_hash_words(part, bounds, gaps)
         row = stop
 
 
-def _hash_words(part: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(part: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(part)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[part]
+    inside = ~gaps[part]
     # A row's first byte starts a word of its own, even where the previous row ends in a word.
     cut = np.zeros(n + 1, bool)
     cut[bounds] = True
