@@ -42,8 +42,9 @@ def noise_coverage(current: DataFrame) -> DataFrame:
 def rank_algorithms(comparison: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Composite score and rank of each algorithm within its clustering run.
 
-    Each metric is min-max scaled within the run (NULL and NaN scale to 0
-    and are left out of min and max); windows are partitioned by run.
+    Each metric is min-max scaled within the run, NULL and NaN left out.  A
+    missing metric adds nothing to the score, also where lower is better:
+    what could not be measured counts as the worst.
     """
     weights = weights or RANK_WEIGHTS
     rows = comparison.dropDuplicates(["run_id", "algorithm"])
@@ -53,10 +54,10 @@ def rank_algorithms(comparison: DataFrame, weights: dict[str, float] | None = No
         v = F.col(metric).cast("double")
         v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
         lo, hi = F.min(v).over(run), F.max(v).over(run)
-        scaled = F.coalesce((v - lo) / (hi - lo + F.lit(1e-9)), F.lit(0.0))
+        scaled = (v - lo) / (hi - lo + F.lit(1e-9))
         if metric in LOWER_IS_BETTER:
             scaled = F.lit(1.0) - scaled
-        term = F.lit(weight) * scaled
+        term = F.lit(weight) * F.coalesce(scaled, F.lit(0.0))
         score = term if score is None else score + term
     scored = rows.select("run_id", "algorithm", F.round(score, 4).alias("score"))
     rank = F.rank().over(Window.partitionBy("run_id").orderBy(F.col("score").desc()))

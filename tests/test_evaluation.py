@@ -27,6 +27,15 @@ def test_matches_sql(spark, request, scale, query, sql):
     assert_matches_sql(query(spark, root), root, sql, rel=1e-7, abs_=1e-9)
 
 
+def test_missing_metrics_count_as_worst(spark):
+    # Made-up run: "a" is best in all that was measured, but lacks both metrics of which less is better.
+    rows = [("a", 3.0, 0.9, 0.8, float("nan"), 900.0, None), ("b", 1.0, 0.5, 0.2, 1.0, 100.0, 10.0), ("c", 1.0, 0.5, 0.2, 2.0, 100.0, 30.0)]
+    run = spark.createDataFrame(rows, "algorithm string, business_separation double, cluster_stability double, silhouette_score double, "
+                                      "davies_bouldin double, calinski_harabasz double, noise_rate double")
+    got = {r.algorithm: (r.score, r.composite_rank) for r in ev.rank_algorithms(run.withColumn("run_id", F.lit(1))).collect()}
+    assert got == {"a": (0.83, 1), "b": (0.17, 2), "c": (0.0, 3)}
+
+
 def line_points(spark):
     # Points 0, 1, 4, 5 on a line with labels 0, 0, 1, 1.
     return spark.createDataFrame([(1, 0, 0.0, 0.0), (2, 0, 1.0, 0.0), (3, 1, 4.0, 0.0), (4, 1, 5.0, 0.0)],
