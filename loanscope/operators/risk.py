@@ -9,6 +9,7 @@ from loanscope.functions.columns import round_stored
 from loanscope.functions.labels import (DEFAULT_GRADE, DEFAULT_SEGMENT, GRADES, NOISE_BAND,
                                         NOISE_NAME, SEGMENT_BANDS, SEGMENT_NAMES)
 from loanscope.operators.quantiles import global_rank, ntile_of_rank
+from loanscope.operators.tree import nearest_rows
 
 # Risk index terms: column and sign.  The index adds standardized PD, DTI
 # and rate and subtracts standardized credit score and loan-to-value.
@@ -133,7 +134,7 @@ def name_segments(labelled_loans: DataFrame) -> DataFrame:
     per-cluster rows only.
     """
     per = labelled_loans.groupBy("cluster_label").agg(
-        *[F.round(F.try_divide(F.sum(F.col(c).cast("double")), F.count(c)), 2).alias(c)
+        *[F.round(F.try_divide(F.sum(c).cast("double"), F.count(c)), 2).alias(c)
           for c in NAME_MEASURES])
     clusters = per.filter(F.col("cluster_label") != -1)
     w = Window.partitionBy()
@@ -166,3 +167,17 @@ def segment_assignments(labels: DataFrame, names: DataFrame, created_at: Column)
         (F.col("cluster_label") == -1).alias("is_noise"),
         round_stored(F.col("probability"), 4).alias("probability"),
         "umap_x", "umap_y", "risk_band", created_at.cast("timestamp_ntz").alias("created_at"))
+
+
+def segment_new_loans(space: DataFrame, cols: list[str], labels: DataFrame, names: DataFrame) -> DataFrame:
+    """A segment for every loan of ``space`` without one: that of its nearest loan in ``labels``, noise included.
+
+    With no labels at all, new loans are returned with NULLs.
+    """
+    old = space.join(labels.select("sk_loan_fact"), "sk_loan_fact", "left_semi")
+    new = space.join(labels.select("sk_loan_fact"), "sk_loan_fact", "left_anti")
+    found = nearest_rows(new, old, cols, 1).select("sk_loan_fact", F.col("neighbour").alias("nearest_loan"), "distance")
+    given = labels.select(F.col("sk_loan_fact").alias("nearest_loan"), "cluster_label").join(
+        names.select("cluster_label", "cluster_name", "risk_band"), "cluster_label")
+    return (new.select("sk_loan_fact").join(found.join(given, "nearest_loan"), "sk_loan_fact", "left")
+            .select("sk_loan_fact", "cluster_label", "cluster_name", "risk_band", "nearest_loan", "distance"))

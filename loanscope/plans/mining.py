@@ -24,6 +24,7 @@ from loanscope.operators.stability import cluster_stability as stability
 from loanscope.operators.stability import subsamples
 from loanscope.operators.umap import umap_embed as umap
 from loanscope.plans.clustering import feature_space
+from loanscope.plans.risk import labelled_loans
 from loanscope.session import output_root
 from loanscope.sources.publish import publish, read_published
 from loanscope.sources.tables import Warehouse
@@ -133,6 +134,13 @@ def optics_segments(spark: SparkSession, root: str, min_samples: int = 15, xi: f
     return density.optics(feature_space(spark, root), FEATURES, min_samples=min_samples, xi=xi)
 
 
+def segment_new_loans(spark: SparkSession, root: str) -> DataFrame:
+    """A segment and a review band for loans that the last clustering run didn't have, from the nearest loan that it had."""
+    labelled = stored(labelled_loans(Warehouse(spark, root)))
+    return risk_ops.segment_new_loans(feature_space(spark, root), FEATURES, labelled.select("sk_loan_fact", "cluster_label"),
+                                      risk_ops.name_segments(labelled))
+
+
 def search_segmentation(spark: SparkSession, root: str, out_root: str | None = None, **grid) -> DataFrame:
     """Every combination of embedding and density settings with its measures; ``chosen`` marks the winner.
 

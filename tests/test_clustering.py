@@ -77,7 +77,7 @@ def test_knn_graph_matches_brute_force(spark):
     df, _, cols = blobs(spark, n_per=40, d=3, seed=2, spread=2.0)
     # Repeated points at distance 0 must still count.
     df = df.unionByName(df.limit(3).withColumn("sk_loan_fact", F.col("sk_loan_fact") + 1000))
-    got = knn_graph(df, cols, k=5, block=16).toPandas()
+    got = knn_graph(df, cols, k=5).toPandas()
     pdf = df.toPandas().sort_values("sk_loan_fact")
     want = _brute_knn(pdf[cols].to_numpy(float), pdf["sk_loan_fact"].to_numpy(), 5)
     for key, grp in got.groupby("sk_loan_fact"):
