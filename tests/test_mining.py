@@ -35,9 +35,17 @@ def test_ward_merge_equals_exact_ward_on_single_rows():
     assert list(got) == list(_brute_ward(x, 4))
 
 
+def test_ward_equals_exact_ward_on_every_row(spark):
+    # Made-up rows without clear groups, so that a lossy summary would show.
+    x = np.random.default_rng(12).normal(size=(150, 3))
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "sk_loan_fact long, a double, b double, c double")
+    got = wd.ward_segments(df, ["a", "b", "c"], k=6).toPandas().sort_values("sk_loan_fact")
+    assert _ari(spark, _brute_ward(x, 6), got["cluster_label"].to_numpy()) == pytest.approx(1.0)
+
+
 def test_ward_recovers_blobs(spark):
     df, truth, cols = blobs(spark, n_per=60, d=3, seed=7)
-    got = wd.ward_segments(df, cols, k=3, budget=20).toPandas().sort_values("sk_loan_fact")
+    got = wd.ward_segments(df, cols, k=3, groups=20).toPandas().sort_values("sk_loan_fact")
     assert _ari(spark, truth, got["cluster_label"].to_numpy()) == pytest.approx(1.0)
 
 
