@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from loanscope.operators import neighbours as nb
 from loanscope.operators import risk as risk_ops
 from loanscope.operators import ward as wd
 from loanscope.operators.common import stored
+from loanscope.operators.refits import agreement, in_parts, memberships, neighbours_in_parts
 from loanscope.operators.search import measure, winner
 from loanscope.operators.search import search_segmentation as search
 from loanscope.operators.stability import cluster_stability as stability
-from loanscope.operators.stability import subsamples
 from loanscope.operators.umap import umap_embed as umap
 from loanscope.plans.clustering import feature_space
 from loanscope.plans.risk import labelled_loans
@@ -53,75 +55,104 @@ def cluster_stability(spark: SparkSession, root: str, k: int = 5, n: int = 8) ->
                                  "algorithm string, cluster_stability double, refits_used int, refits int")
 
 
-COMPARISON_SCHEMA = ("algorithm string, business_separation double, cluster_stability double, "
+MIXTURE = "Gaussian Mixture (GMM)"
+#: Neighbours in the graphs that subsamples share: enough for 15 of them to be in any subsample.
+REFIT_NEIGHBOURS = 40
+FITS_AT_ONCE = 4
+
+COMPARISON_SCHEMA = ("algorithm string, n_clusters long, business_separation double, cluster_stability double, "
                      "silhouette_score double, davies_bouldin double, calinski_harabasz double, "
                      "noise_rate double, bic double, aic double")
 
 
-def compare_algorithms(spark: SparkSession, root: str, k: int = 5, n_refits: int = 8,
-                       epochs: int = 40) -> DataFrame:
+def _mixtures(rows: DataFrame, parts: list[int], k: int) -> DataFrame:
+    """Mixture labels of every part; fits are many short jobs, which run side by side."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(lambda p: gmm_refit(k)(rows.where(F.col("part") == p)), parts))
+
+
+def _coded_parts(rows: DataFrame, parts: list[int], k: int, epochs: int) -> DataFrame:
+    """K-means labels of every part in the codes of an autoencoder of its own."""
+    def codes(part: int) -> DataFrame:
+        own = rows.where(F.col("part") == part)
+        return autoencoder.encode(own, FEATURES, autoencoder.train(own, FEATURES, epochs=epochs)[0]).withColumn("part", F.lit(part))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        coded = stored(reduce(DataFrame.unionByName, pool.map(codes, parts)))
+    latent = [c for c in coded.columns if c not in ("sk_loan_fact", "part")]
+    return km.assign_parts(coded, latent, km.fit_parts(coded, latent, parts, k, seed=0))
+
+
+def compare_algorithms(spark: SparkSession, root: str, k: int = 5, n_refits: int = 8, epochs: int = 40) -> DataFrame:
     """One metrics row for each of eight clusterers, with a composite rank.
 
     Each is scored in the space it clusters: the embedding, the autoencoder's
     codes, or the features.  Stability is the agreement with ``n_refits``
-    refits on subsamples; the autoencoder, which is trained anew each time
+    refits on subsamples, all fitted at once; the autoencoder, which is trained anew each time
     for half the ``epochs``, gets half as many.
     """
-    risk = stored(risk_ops.risk_index(Warehouse(spark, root).loans()))
-    space = feature_space(spark, root)
-    embedding = stored(umap(space, FEATURES))
+    loans = Warehouse(spark, root).loans()
+    metrics, _ = compared_algorithms(feature_space(spark, root), stored(risk_ops.risk_index(loans)), k, n_refits, epochs)
+    return metrics.drop("n_clusters")
+
+
+def compared_algorithms(space: DataFrame, risk: DataFrame, k: int = 5, n_refits: int = 8, epochs: int = 40,
+                        primary: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Metrics and ranks of eight clusterers of a feature matrix, and the labels of each.
+
+    ``primary`` gives labels and positions of the embedded density clusters, if they are already there.
+    """
+    spark = space.sparkSession
+    graph = stored(nb.knn_graph(space, FEATURES, REFIT_NEIGHBOURS))
+    embedding = primary[1] if primary else stored(umap(space, FEATURES, knn=graph))
     axes = [c for c in embedding.columns if c != "sk_loan_fact"]
-    weights, _ = autoencoder.train(space, FEATURES, epochs=epochs)
-    codes = stored(autoencoder.encode(space, FEATURES, weights))
+    near = stored(nb.knn_graph(embedding, axes, REFIT_NEIGHBOURS))
+    codes = stored(autoencoder.encode(space, FEATURES, autoencoder.train(space, FEATURES, epochs=epochs)[0]))
     latent = [c for c in codes.columns if c != "sk_loan_fact"]
     model = mixture.fit_gmm(space, FEATURES, k=k)
     criteria = mixture.information_criteria(model, space.count(), len(FEATURES))
 
-    samples = subsamples(space, n_refits)
-    embedded = [stored(embedding.join(s.select("sk_loan_fact"), "sk_loan_fact")) for s in samples]
-    few = samples[:max(1, n_refits // 2)]
-
-    def dense(df: DataFrame) -> DataFrame:
-        return density.hdbscan(df, axes)
-
-    def connected(df: DataFrame) -> DataFrame:
-        return nb.dbscan(df, FEATURES)
-
-    def steep(df: DataFrame) -> DataFrame:
-        return density.optics(df, FEATURES)
-
-    def ward(df: DataFrame) -> DataFrame:
-        return wd.ward_segments(df, FEATURES, k=k)
-
-    def coded(df: DataFrame) -> DataFrame:
-        return autoencoder.autoencoder_segments(df, FEATURES, k=k, epochs=max(1, epochs // 2))[0]
-
-    # Name, labels, space and its dimensions, refit, and the subsamples for it.
-    entries = [
-        (PRIMARY_ALGORITHM, dense(embedding), embedding, axes, dense, embedded),
-        ("UMAP + K-Means", kmeans_refit(k, 42, axes)(embedding), embedding, axes, kmeans_refit(k, cols=axes), embedded),
-        (KMEANS_ALGORITHM, kmeans_refit(k, 42)(space), space, FEATURES, kmeans_refit(k), samples),
-        ("Agglomerative (Ward)", ward(space), space, FEATURES, ward, samples),
-        ("DBSCAN", connected(space), space, FEATURES, connected, samples),
-        ("OPTICS", steep(space), space, FEATURES, steep, samples),
-        ("Gaussian Mixture (GMM)", mixture.gmm_labels(model, space, FEATURES), space, FEATURES, gmm_refit(k), samples),
-        ("Deep Embedded Clustering (DEC)", kmeans_refit(k, 42, latent)(codes), codes, latent, coded, few),
-    ]
-    rows = []
-    for name, labels, where, dims, refit, subs in entries:
-        labels = stored(labels.select("sk_loan_fact", "cluster_label"))
+    members = memberships(space, n_refits)
+    parts = list(range(n_refits))
+    rows, embedded = in_parts(space, members), in_parts(embedding, members)
+    few = parts[:max(1, n_refits // 2)]
+    # Far enough apart for density clusters, subsamples are clustered as one table.
+    apart = rows.withColumn("apart", F.col("part") * 1000.0)
+
+    # Name, labels, space and its dimensions, and all refits.
+    entries = {
+        PRIMARY_ALGORITHM: (lambda: primary[0] if primary else density.hdbscan(embedding, axes, knn=near), embedding, axes,
+                            lambda: density.hdbscan(embedded, axes, knn=neighbours_in_parts(near, members))),
+        "UMAP + K-Means": (lambda: kmeans_refit(k, 42, axes)(embedding), embedding, axes,
+                           lambda: km.assign_parts(embedded, axes, km.fit_parts(embedded, axes, parts, k, seed=0))),
+        KMEANS_ALGORITHM: (lambda: kmeans_refit(k, 42)(space), space, FEATURES,
+                           lambda: km.assign_parts(rows, FEATURES, km.fit_parts(rows, FEATURES, parts, k, seed=0))),
+        "Agglomerative (Ward)": (lambda: wd.ward_segments(space, FEATURES, k=k), space, FEATURES, lambda: wd.ward_parts(rows, FEATURES, parts, k)),
+        "DBSCAN": (lambda: nb.dbscan(space, FEATURES), space, FEATURES, lambda: nb.dbscan(apart, ["apart", *FEATURES])),
+        "OPTICS": (lambda: density.optics(space, FEATURES, knn=graph), space, FEATURES,
+                   lambda: density.optics(rows, FEATURES, knn=neighbours_in_parts(graph, members))),
+        MIXTURE: (lambda: mixture.gmm_labels(model, space, FEATURES), space, FEATURES, lambda: _mixtures(rows, parts, k)),
+        "Deep Embedded Clustering (DEC)": (lambda: kmeans_refit(k, 42, latent)(codes), codes, latent,
+                                           lambda: _coded_parts(rows, few, k, max(1, epochs // 2))),
+    }
+
+    def row(name: str) -> tuple[tuple, DataFrame]:
+        fit, where, dims, refits = entries[name]
+        labels = stored(fit().select("sk_loan_fact", "cluster_label"))
         found = measure(labels, where, dims, risk)
         points = labels.where("cluster_label != -1").withColumnRenamed("cluster_label", "label").join(where, "sk_loan_fact")
-        spread = ev.davies_bouldin(points, dims).first()[0]
-        ratio = ev.calinski_harabasz(points, dims).first()[0]
-        mixed = name == "Gaussian Mixture (GMM)"
-        rows.append((name, round(found["separation"], 3), round(stability(refit, where, labels, samples=subs)[0], 3),
-                     round(found["silhouette"], 3), None if spread is None else round(spread, 3),
-                     None if ratio is None else round(ratio, 1), found["noise"],
-                     round(criteria["bic"], 1) if mixed else None, round(criteria["aic"], 1) if mixed else None))
-    metrics = spark.createDataFrame(rows, COMPARISON_SCHEMA)
+        spread, ratio = ev.davies_bouldin(points, dims).first()[0], ev.calinski_harabasz(points, dims).first()[0]
+        again = stored(refits().select("sk_loan_fact", "cluster_label"))
+        return (name, found["k"], round(found["separation"], 3), round(agreement(labels, again), 3), round(found["silhouette"], 3),
+                None if spread is None else round(spread, 3), None if ratio is None else round(ratio, 1), found["noise"],
+                round(criteria["bic"], 1) if name == MIXTURE else None, round(criteria["aic"], 1) if name == MIXTURE else None), labels
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        results = list(pool.map(row, entries))
+    metrics = spark.createDataFrame([values for values, _ in results], COMPARISON_SCHEMA)
     ranked = ev.rank_algorithms(metrics.withColumn("run_id", F.lit(1)))
-    return metrics.join(ranked.select("algorithm", "score", "composite_rank"), "algorithm")
+    return (metrics.join(ranked.select("algorithm", "score", "composite_rank"), "algorithm"),
+            {name: labels for name, (_, labels) in zip(entries, results)})
 
 
 def hdbscan_segments(spark: SparkSession, root: str, min_samples: int = 10, min_share: float = 0.005) -> DataFrame:
