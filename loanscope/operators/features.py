@@ -93,7 +93,6 @@ def _grid_pass(df: DataFrame, cols: list[str], grids: dict[str, list[float]]):
     merged exactly around the global mean, so the merge is as stable as a
     one-pass variance.  Returns {(column, index): (n, variance or sum)}.
     """
-    spark = df.sparkSession
     grid_list = [grids[c] for c in cols]
 
     def moments(batches):
@@ -116,14 +115,18 @@ def _grid_pass(df: DataFrame, cols: list[str], grids: dict[str, list[float]]):
         import pandas as pd
         yield pd.DataFrame(rows, columns=["col", "lam", "n", "mean", "m2"])
 
-    partial = df.select(*cols).mapInPandas(moments, PARTIAL_SCHEMA)
-    mu = partial.groupBy("col", "lam").agg(F.sum("n").alias("n_all"),
-                                           (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu"),
-                                           F.sum("mean").alias("total"))
-    merged = (partial.join(F.broadcast(mu), ["col", "lam"])
-              .groupBy("col", "lam")
-              .agg(F.first("n_all").alias("n_all"), F.first("total").alias("total"),
-                   F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("mu")) ** 2).alias("m2_all")))
+    # Tasks' moments are merged in a fold, as means may be far larger than deviations; a group has one entry per task.
+    entries = F.array_sort(F.collect_list(F.struct("n", "mean", "m2")))
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def merge(one, two):
+        n, shift = one["n"] + two["n"], two["mean"] - one["mean"]
+        return F.struct(n.alias("n"), (one["mean"] + shift * two["n"] / n).alias("mean"),
+                        (one["m2"] + two["m2"] + shift * shift * one["n"] * two["n"] / n).alias("m2"))
+
+    merged = (df.select(*cols).mapInPandas(moments, PARTIAL_SCHEMA).groupBy("col", "lam")
+              .agg(F.aggregate(entries, zero, merge).alias("all"), F.sum("mean").alias("total"))
+              .select("col", "lam", F.col("all.n").alias("n_all"), "total", F.col("all.m2").alias("m2_all")))
     out = {}
     for r in merged.collect():
         c = cols[r["col"]]

@@ -14,13 +14,19 @@ from loanscope.sources.tables import Warehouse
 
 
 def feature_space(spark: SparkSession, root: str) -> DataFrame:
+    """The feature matrix of all loans, as :func:`spread_features` keeps it."""
+    return spread_features(Warehouse(spark, root).loans())
+
+
+def spread_features(loans: DataFrame) -> DataFrame:
     """The feature matrix, spread over the cluster's cores and checkpointed.
 
     Iterative fits read it many times; the checkpoint in the shared folder
     cuts the lineage back to the loan table and survives lost executors.
     """
+    spark = loans.sparkSession
     shared_dir(spark)
-    fm, _ = fe.feature_matrix(Warehouse(spark, root).loans())
+    fm, _ = fe.feature_matrix(loans)
     parts = spark.sparkContext.defaultParallelism
     if fm.rdd.getNumPartitions() < parts:
         fm = fm.repartition(parts, "sk_loan_fact")

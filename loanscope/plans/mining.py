@@ -20,12 +20,13 @@ from loanscope.operators import neighbours as nb
 from loanscope.operators import risk as risk_ops
 from loanscope.operators import ward as wd
 from loanscope.operators.common import stored
-from loanscope.operators.refits import agreement, in_parts, memberships, neighbours_in_parts
+from loanscope.operators.refits import agreement, in_parts, memberships, neighbours_in_parts, part_key, whole_labels
 from loanscope.operators.search import measure, winner
 from loanscope.operators.search import search_segmentation as search
 from loanscope.operators.stability import cluster_stability as stability
 from loanscope.operators.umap import umap_embed as umap
-from loanscope.plans.clustering import feature_space
+from loanscope.plans.clustering import feature_space, spread_features
+from loanscope.plans.publishing import REPORT_KEYS, portfolio_reports, stored_economics
 from loanscope.plans.risk import labelled_loans
 from loanscope.session import output_root
 from loanscope.sources.publish import publish, read_published
@@ -103,46 +104,52 @@ def compared_algorithms(space: DataFrame, risk: DataFrame, k: int = 5, n_refits:
     ``primary`` gives labels and positions of the embedded density clusters, if they are already there.
     """
     spark = space.sparkSession
-    graph = stored(nb.knn_graph(space, FEATURES, REFIT_NEIGHBOURS))
-    embedding = primary[1] if primary else stored(umap(space, FEATURES, knn=graph))
-    axes = [c for c in embedding.columns if c != "sk_loan_fact"]
-    near = stored(nb.knn_graph(embedding, axes, REFIT_NEIGHBOURS))
-    codes = stored(autoencoder.encode(space, FEATURES, autoencoder.train(space, FEATURES, epochs=epochs)[0]))
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # these don't depend on each other
+        fitted = pool.submit(mixture.fit_gmm, space, FEATURES, k=k)
+        coded = pool.submit(lambda: stored(autoencoder.encode(space, FEATURES, autoencoder.train(space, FEATURES, epochs=epochs)[0])))
+        drawn = pool.submit(memberships, space, n_refits)
+        graph = stored(nb.knn_graph(space, FEATURES, REFIT_NEIGHBOURS))
+        embedding = primary[1] if primary else stored(umap(space, FEATURES, knn=graph))
+        axes = [c for c in embedding.columns if c != "sk_loan_fact"]
+        near = stored(nb.knn_graph(embedding, axes, REFIT_NEIGHBOURS))
+        model, codes, members = fitted.result(), coded.result(), drawn.result()
     latent = [c for c in codes.columns if c != "sk_loan_fact"]
-    model = mixture.fit_gmm(space, FEATURES, k=k)
     criteria = mixture.information_criteria(model, space.count(), len(FEATURES))
 
-    members = memberships(space, n_refits)
-    parts = list(range(n_refits))
+    parts = list(range(n_refits + 1))
+    refits, few = parts[:-1], parts[:max(1, n_refits // 2)]
     rows, embedded = in_parts(space, members), in_parts(embedding, members)
-    few = parts[:max(1, n_refits // 2)]
-    # Far enough apart for density clusters, subsamples are clustered as one table.
+    # Far enough apart for density clusters, all parts are clustered as one table.
     apart = rows.withColumn("apart", F.col("part") * 1000.0)
 
-    # Name, labels, space and its dimensions, and all refits.
+    def means(rows: DataFrame, dims: list[str]) -> DataFrame:
+        return km.assign_parts(rows, dims, km.fit_parts(rows, dims, parts, k))
+
+    def with_whole(labels: DataFrame, others: DataFrame) -> DataFrame:
+        own = labels.select(part_key("sk_loan_fact", F.lit(n_refits)).alias("sk_loan_fact"), "cluster_label")
+        return own.unionByName(others.select("sk_loan_fact", "cluster_label"))
+
+    # The space that each is scored in with its dimensions, and the labels of all parts.
     entries = {
-        PRIMARY_ALGORITHM: (lambda: primary[0] if primary else density.hdbscan(embedding, axes, knn=near), embedding, axes,
-                            lambda: density.hdbscan(embedded, axes, knn=neighbours_in_parts(near, members))),
-        "UMAP + K-Means": (lambda: kmeans_refit(k, 42, axes)(embedding), embedding, axes,
-                           lambda: km.assign_parts(embedded, axes, km.fit_parts(embedded, axes, parts, k, seed=0))),
-        KMEANS_ALGORITHM: (lambda: kmeans_refit(k, 42)(space), space, FEATURES,
-                           lambda: km.assign_parts(rows, FEATURES, km.fit_parts(rows, FEATURES, parts, k, seed=0))),
-        "Agglomerative (Ward)": (lambda: wd.ward_segments(space, FEATURES, k=k), space, FEATURES, lambda: wd.ward_parts(rows, FEATURES, parts, k)),
-        "DBSCAN": (lambda: nb.dbscan(space, FEATURES), space, FEATURES, lambda: nb.dbscan(apart, ["apart", *FEATURES])),
-        "OPTICS": (lambda: density.optics(space, FEATURES, knn=graph), space, FEATURES,
-                   lambda: density.optics(rows, FEATURES, knn=neighbours_in_parts(graph, members))),
-        MIXTURE: (lambda: mixture.gmm_labels(model, space, FEATURES), space, FEATURES, lambda: _mixtures(rows, parts, k)),
-        "Deep Embedded Clustering (DEC)": (lambda: kmeans_refit(k, 42, latent)(codes), codes, latent,
-                                           lambda: _coded_parts(rows, few, k, max(1, epochs // 2))),
+        PRIMARY_ALGORITHM: (embedding, axes, lambda: density.hdbscan(embedded, axes, knn=neighbours_in_parts(near, members))),
+        "UMAP + K-Means": (embedding, axes, lambda: means(embedded, axes)),
+        KMEANS_ALGORITHM: (space, FEATURES, lambda: means(rows, FEATURES)),
+        "Agglomerative (Ward)": (space, FEATURES, lambda: wd.ward_parts(rows, FEATURES, parts, k)),
+        "DBSCAN": (space, FEATURES, lambda: nb.dbscan(apart, ["apart", *FEATURES])),
+        "OPTICS": (space, FEATURES, lambda: density.optics(rows, FEATURES, knn=neighbours_in_parts(graph, members))),
+        MIXTURE: (space, FEATURES, lambda: with_whole(mixture.gmm_labels(model, space, FEATURES), _mixtures(rows, refits, k))),
+        "Deep Embedded Clustering (DEC)": (codes, latent, lambda: with_whole(
+            kmeans_refit(k, 42, latent)(codes), _coded_parts(rows, few, k, max(1, epochs // 2)))),
     }
 
     def row(name: str) -> tuple[tuple, DataFrame]:
-        fit, where, dims, refits = entries[name]
-        labels = stored(fit().select("sk_loan_fact", "cluster_label"))
+        where, dims, fit = entries[name]
+        labels, again = whole_labels(stored(fit().select("sk_loan_fact", "cluster_label")), n_refits)
+        if primary and name == PRIMARY_ALGORITHM:
+            labels = primary[0].select("sk_loan_fact", "cluster_label")
         found = measure(labels, where, dims, risk)
         points = labels.where("cluster_label != -1").withColumnRenamed("cluster_label", "label").join(where, "sk_loan_fact")
         spread, ratio = ev.davies_bouldin(points, dims).first()[0], ev.calinski_harabasz(points, dims).first()[0]
-        again = stored(refits().select("sk_loan_fact", "cluster_label"))
         return (name, found["k"], round(found["separation"], 3), round(agreement(labels, again), 3), round(found["silhouette"], 3),
                 None if spread is None else round(spread, 3), None if ratio is None else round(ratio, 1), found["noise"],
                 round(criteria["bic"], 1) if name == MIXTURE else None, round(criteria["aic"], 1) if name == MIXTURE else None), labels
@@ -189,6 +196,55 @@ def search_segmentation(spark: SparkSession, root: str, out_root: str | None = N
         "noise double, separation double, score double, chosen boolean")
 
 
+def chosen_segments(loans: DataFrame, space: DataFrame, risk: DataFrame | None, **grid) -> tuple[DataFrame, DataFrame]:
+    """Labels and positions of the search's winner.
+
+    Without ``risk``, or where no setting finds two clusters, they are those of the rules and the first two
+    principal components.
+    """
+    found = search(space, FEATURES, risk, **grid) if risk is not None else {}
+    best = winner(found)
+    if best is not None:
+        return found[best]
+    return stored(risk_ops.rule_segments(loans).select("sk_loan_fact", "cluster_label", "probability")), stored(fe.pca_embed(space))
+
+
+def named_segments(loans: DataFrame, labels: DataFrame, positions: DataFrame, created_at=None) -> DataFrame:
+    """The stored form of a segmentation: one named, banded and positioned row per loan."""
+    x, y = [c for c in positions.columns if c != "sk_loan_fact"][:2]
+    names = risk_ops.name_segments(labels.select("sk_loan_fact", "cluster_label").join(
+        loans.select("sk_loan_fact", *risk_ops.NAME_MEASURES), "sk_loan_fact"))
+    stamp = created_at if created_at is not None else loans.agg(F.max("extract_ts")).first()[0]
+    positioned = labels.join(positions.select("sk_loan_fact", F.col(x).alias("umap_x"), F.col(y).alias("umap_y")), "sk_loan_fact", "left")
+    return risk_ops.segment_assignments(positioned, names, F.lit(stamp))
+
+
+RELEASE = "mining_release"
+
+
+def mining_run(spark: SparkSession, root: str, out_root: str | None = None, n_refits: int = 8, epochs: int = 40, **grid) -> DataFrame:
+    """Segment the loans, compare and rank eight algorithms, and refresh the portfolio reports, all as one release.
+
+    The loan table is copied first, so that every part rests on the same
+    loans.  Assignments, comparison and reports are committed together by one
+    record: readers of the release see all tables of a run or all of an earlier
+    one.  Returns the stored comparison.
+    """
+    w = Warehouse(spark, root)
+    loans = stored(w.loans())
+    economics = stored_economics(loans, w.payments())
+    space, risk = spread_features(loans), stored(risk_ops.risk_index(loans))
+    labels, positions = chosen_segments(loans, space, risk, **grid)
+    clusters = labels.where("cluster_label != -1").select("cluster_label").distinct().count()
+    assignments = stored(named_segments(loans, labels, positions))
+    comparison, _ = compared_algorithms(space, risk, max(clusters, 2), n_refits, epochs, primary=(labels, positions))
+    tables = {"loan_cluster_assignment": assignments, "algo_comparison": comparison,
+              **portfolio_reports(economics, assignments, w.products(), w.customers())}
+    out = out_root or output_root(spark)
+    publish(spark, out, RELEASE, tables, keys={"loan_cluster_assignment": ["sk_loan_fact"], "algo_comparison": ["algorithm"], **REPORT_KEYS})
+    return read_published(spark, out, RELEASE, "algo_comparison")
+
+
 def segment_portfolio(spark: SparkSession, root: str, method: str = "density", created_at=None,
                       out_root: str | None = None, **grid) -> DataFrame:
     """The mining stage end to end, stored as the per-loan segmentation.
@@ -204,20 +260,8 @@ def segment_portfolio(spark: SparkSession, root: str, method: str = "density", c
         raise ValueError(f"unknown method {method!r}")
     loans = Warehouse(spark, root).loans()
     space = feature_space(spark, root)
-    found = search(space, FEATURES, stored(risk_ops.risk_index(loans)), **grid) if method == "density" else {}
-    best = winner(found)
-    if best is not None:
-        labels, positions = found[best]
-        x, y = "umap_1", "umap_2"
-    else:
-        labels = stored(risk_ops.rule_segments(loans).select("sk_loan_fact", "cluster_label", "probability"))
-        positions, x, y = fe.pca_embed(space), "pc1", "pc2"
-    names = risk_ops.name_segments(labels.select("sk_loan_fact", "cluster_label").join(
-        loans.select("sk_loan_fact", *risk_ops.NAME_MEASURES), "sk_loan_fact"))
-    stamp = created_at if created_at is not None else loans.agg(F.max("extract_ts")).first()[0]
-    positioned = labels.join(positions.select("sk_loan_fact", F.col(x).alias("umap_x"), F.col(y).alias("umap_y")),
-                             "sk_loan_fact", "left")
-    table = risk_ops.segment_assignments(positioned, names, F.lit(stamp))
+    labels, positions = chosen_segments(loans, space, stored(risk_ops.risk_index(loans)) if method == "density" else None, **grid)
+    table = named_segments(loans, labels, positions, created_at)
     out = out_root or output_root(spark)
     publish(spark, out, "mining_segmentation", {"loan_cluster_assignment": table},
             keys={"loan_cluster_assignment": ["sk_loan_fact"]})

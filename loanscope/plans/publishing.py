@@ -32,9 +32,22 @@ REPORT_KEYS = {
 
 def wide_economics(w: Warehouse) -> DataFrame:
     """Loan economics with every column the reports group by, computed once and checkpointed."""
-    shared_dir(w.spark)
-    econ = econ_ops.loan_economics_wide(w.loans(), w.payments(), keep=["sk_product", "sk_customer", *VARS7])
-    return econ.checkpoint(eager=True)
+    return stored_economics(w.loans(), w.payments())
+
+
+def stored_economics(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    shared_dir(loans.sparkSession)
+    return econ_ops.loan_economics_wide(loans, payments, keep=["sk_product", "sk_customer", *VARS7]).checkpoint(eager=True)
+
+
+def portfolio_reports(econ: DataFrame, assignments: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The four portfolio reports, by name; each is unique on its ``REPORT_KEYS``."""
+    return {
+        "segment_profile": reports.segment_profile(reports.labelled_economics(assignments, econ)),
+        "top_products_by_default": reports.top_products_by_default(econ, products),
+        "top_risk_segments_by_roi": reports.top_risk_segments_by_roi(econ, customers),
+        "top_tiers_by_profit": reports.top_tiers_by_profit(econ),
+    }
 
 
 def refresh_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -46,14 +59,8 @@ def refresh_reports(spark: SparkSession, root: str, out_root: str | None = None)
     w = Warehouse(spark, root)
     out = out_root or output_root(spark)
     econ = wide_economics(w)
-    assign = primary_assignment(w.assignments())
-    tables = {
-        "segment_profile": reports.segment_profile(reports.labelled_economics(assign, econ)),
-        "top_products_by_default": reports.top_products_by_default(econ, w.products()),
-        "top_risk_segments_by_roi": reports.top_risk_segments_by_roi(econ, w.customers()),
-        "top_tiers_by_profit": reports.top_tiers_by_profit(econ),
-        "portfolio_kpis": reports.portfolio_kpis(econ),
-    }
+    tables = portfolio_reports(econ, primary_assignment(w.assignments()), w.products(), w.customers())
+    tables["portfolio_kpis"] = reports.portfolio_kpis(econ)
     publish(spark, out, "reports", tables, keys=REPORT_KEYS)
     return read_published(spark, out, "reports", "portfolio_kpis")
 

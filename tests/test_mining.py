@@ -7,6 +7,7 @@ from loanscope.operators.search import Trial, winner
 from loanscope.operators.stability import cluster_stability, subsample
 from loanscope.plans import mining as M
 from loanscope.plans import risk as R
+from loanscope.sources.publish import KeyViolation, read_published
 from tests.test_clustering import _ari, blobs
 
 
@@ -121,12 +122,52 @@ def test_density_search_segments_the_portfolio(spark, small, scratch_dir):
     assert got.umap_x.notna().all()
 
 
-def test_comparison_has_eight_ranked_algorithms(spark, small):
-    got = M.compare_algorithms(spark, small, k=3, n_refits=1, epochs=2).toPandas()
+def test_refits_at_once_agree_like_separate_ones(spark):
+    from loanscope.operators import density, refits
+    from loanscope.operators import kmeans as km
+    from loanscope.operators import neighbours as nb
+    df, _, cols = blobs(spark, n_per=60, d=2, seed=3, spread=2.5)
+    members = refits.memberships(df, 3)
+    rows = refits.in_parts(df, members)
+    graph = refits.neighbours_in_parts(nb.knn_graph(df, cols, 40), members)
+    fits = {
+        "k-means": (km.assign_parts(rows, cols, km.fit_parts(rows, cols, [0, 1, 2, 3], k=3)),
+                    lambda sub: km.assign(sub, cols, km.fit_kmeans(sub, cols, k=3).centers)),
+        "ward": (wd.ward_parts(rows, cols, [0, 1, 2, 3], 3), lambda sub: wd.ward_segments(sub, cols, 3)),
+        "density": (density.hdbscan(rows, cols, knn=graph, min_cluster_size=20), lambda sub: density.hdbscan(sub, cols, min_cluster_size=20)),
+    }
+    for name, (together, fit) in fits.items():
+        labels, again = refits.whole_labels(together, 3)
+        separate, used = cluster_stability(fit, df, labels.select("sk_loan_fact", "cluster_label"), n=3)
+        assert used == 3 and refits.agreement(labels, again) == pytest.approx(separate, abs=0.02), name
+
+
+def test_mining_run_is_one_release(spark, small, scratch_dir, monkeypatch):
+    settings = {"n_refits": 1, "epochs": 2, "n_neighbors": (15,), "n_components": (2,), "min_share": (0.05,)}
+    got = M.mining_run(spark, small, out_root=scratch_dir, **settings).toPandas()
     assert len(got) == 8 and got.algorithm.is_unique
     assert got.cluster_stability.between(-1, 1).all() and got.noise_rate.between(0, 100).all()
     assert got.bic.notna().sum() == 1 and got.composite_rank.min() == 1
 
+    def table(name):
+        return read_published(spark, scratch_dir, M.RELEASE, name).toPandas()
+
+    loans = spark.read.parquet(f"{small}/fact_loan_lending.parquet").count()
+    assigned, profile = table("loan_cluster_assignment"), table("segment_profile")
+    assert len(assigned) == loans == profile.cluster_size.sum()
+    primary = got[got.algorithm == "UMAP + HDBSCAN"].iloc[0]
+    assert primary.n_clusters == assigned[assigned.cluster_label != -1].cluster_label.nunique()
+    assert primary.noise_rate == pytest.approx(100 * assigned.is_noise.mean(), abs=0.05)
+
+    # A run that fails near its end leaves the whole old release in place.
+    monkeypatch.setattr(M, "chosen_segments", lambda *a, **k: (assigned_frame, spark.range(loans).selectExpr("id sk_loan_fact", "0D x", "0D y")))
+    assigned_frame = spark.createDataFrame(assigned[["sk_loan_fact", "cluster_label", "probability"]])
+    comparison = read_published(spark, scratch_dir, M.RELEASE, "algo_comparison")
+    monkeypatch.setattr(M, "compared_algorithms", lambda *a, **k: (comparison.unionByName(comparison), {}))
+    with pytest.raises(KeyViolation):
+        M.mining_run(spark, small, out_root=scratch_dir)
+    assert table("algo_comparison").equals(got) and table("loan_cluster_assignment").equals(assigned)
+
 
 def test_autoencoder_gradients_match_finite_differences():
     from loanscope.operators import autoencoder as ae
