@@ -24,6 +24,8 @@ from loanscope.llm.words import shingles, text_hashes, word_chunks
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 RADIUS, QUARTERS = 7, 4
+#: Fingerprints count bits in 16 bits, which hold the counts of so many words.
+MAX_WINDOW = 32_000
 #: Words of benchmark text that one pass over the documents compares; a larger benchmark takes more passes.
 PASS_WORDS = 200_000
 
@@ -33,8 +35,11 @@ _FLIPS = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
 
 
 def window_size(words: int) -> int:
-    """Window length for an item: the largest of the sizes 1, 2, 3, ..., each about a sixth more, within 4/5 of it."""
-    size, most = 1, max(1, words * 4 // 5)
+    """Window length for an item: the largest of the sizes 1, 2, 3, ..., each about a sixth more, within 4/5 of it.
+
+    Windows of long items stay within ``MAX_WINDOW`` words; the item is still covered and compared whole.
+    """
+    size, most = 1, max(1, min(words * 4 // 5, MAX_WINDOW))
     while (larger := max(size + 1, size * 7 // 6)) <= most:
         size = larger
     return size
@@ -63,7 +68,7 @@ class _Index:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
-        self.words = [text_hashes(text)[:32_000] for _, text in items]
+        self.words = [text_hashes(text) for _, text in items]
         self.grams = [Counter(shingles(w, np.array([0, len(w)]), SHINGLE_WORDS)[0].tolist()) for w in self.words]
         by_size: dict[int, list[int]] = {}
         for i, w in enumerate(self.words):

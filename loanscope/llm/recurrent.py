@@ -311,12 +311,31 @@ def _scorer(dictionary: Dictionary, network: Network):
             per_text = lambda values: np.bincount(rows, values, len(lengths))
             score = network.score(dictionary.symbols[at], offsets) + per_text(dictionary.inside[at])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths), pa.array(per_text(at < len(dictionary.words)).astype(np.int64)), pa.array(per_text(dictionary.log_counts[at])),
+                [batch.column(0), pa.array(lengths), pa.array(per_text(dictionary.log_counts[at] > 0).astype(np.int64)), pa.array(per_text(dictionary.log_counts[at])),
                  pa.array(score / np.log(10)), pa.concat_arrays(rare)], names=["doc_id", "n_tokens", "n_known", "log_counts", "score", "rare"])
 
     return run
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` frequent words of ``counts`` (word, n), ties by word.
+
+    Only words that can be among them are sorted.  The least count that is
+    needed comes from the number of words of each count; of the many words that
+    may have just that count, their hashes, which are spread evenly, tell which ones come first.
+    """
+    levels = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    above = levels.words.cumsum().to_numpy()
+    if not len(levels) or above[-1] <= most:
+        return counts.orderBy(F.desc("n"), "word")
+    last = int(np.argmax(above > most))
+    missing = most - (int(above[last - 1]) if last else 0)
+    share = min(1.0, (missing + 10 * missing ** 0.5 + 100) / int(levels.words[last]))
+    first_words = F.col("word") <= int(-2 ** 63 + share * (2 ** 64 - 2048))
+    least = int(levels.n[last])
+    return counts.where((F.col("n") > least) | ((F.col("n") == least) & first_words)).orderBy(F.desc("n"), "word").limit(most)
+
+
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """log10 probability of every document under the network and under plain word frequencies.
 
@@ -335,7 +354,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts, all_words, types = training.count(), *counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, types = all_words + texts, types + (texts > 0)
 
-    top = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).toArrow()
+    top = frequent_words(counts, DICTIONARY_WORDS).toArrow()
     words = np.concatenate([[END], top["word"].to_numpy().view(np.uint64)])
     dictionary = Dictionary(words, np.concatenate([[texts], top["n"].to_numpy()]).astype(np.float64))
     shared_words = spark.sparkContext.broadcast(dictionary)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanscope.llm.tables import stored
 
 #: A line on a larger share of a site's pages than this is boilerplate.
-MAX_SHARE = 0.02
-#: On fewer pages of a site a line is never boilerplate.
-MIN_PAGES = 10
+MAX_SHARE = 0.05
+#: A line must be on so many pages of a site to recur at all.
+MIN_PAGES = 3
 
 
 def _key(line):

@@ -5,6 +5,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,6 +80,55 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
 
 
+def test_boilerplate_equals_plain_counting(spark):
+    rng = random.Random(6)
+    lines = [f"line {i}" for i in range(200)]
+    weights = [1 / (1 + i) for i in range(200)]
+    rows = [(i, "\n".join(rng.choices(lines, weights, k=rng.randrange(1, 12))), "en", f"site{i % 7 % 5}", 0) for i in range(400)]
+    rows += [(400 + i, "only here\nfooter" + str(i), "en", "tiny", 0) for i in range(4)] + [(500, "x\n" * 50_000, "en", "tiny", 0)]
+    pages = {}
+    for _, text, _, site, _ in rows:
+        pages.setdefault(site, set()).add(text)
+    counts = {site: Counter(line for text in texts for line in set(text.split("\n")) if line) for site, texts in pages.items()}
+    clashing = spark.createDataFrame(rows, SCHEMA).withColumnsRenamed({"lang": "n_dropped", "n_chars": "site"})
+    for r in site_lines.drop_boilerplate(clashing).collect():
+        text, site = next((t, s) for i, t, _, s, _ in rows if i == r.doc_id)
+        cut = {line for line, n in counts[site].items() if n >= 3 and n > 0.05 * len(pages[site])}
+        assert r.text == "\n".join(line for line in text.split("\n") if line not in cut)
+    assert "only here" not in {r.text for r in site_lines.drop_boilerplate(clashing).where("source = 'tiny'").collect()}
+
+
+def test_frequent_words(spark):
+    rng = random.Random(9)
+    words = [(rng.randrange(-2 ** 63, 2 ** 63), rng.choice([1] * 50 + [2, 3, 9])) for _ in range(5000)]
+    counts = spark.createDataFrame(words, "word long, n long")
+    for most in (10, 500, 2000, 6000):
+        got = [tuple(r) for r in recurrent.frequent_words(counts, most).collect()]
+        assert got == sorted(words, key=lambda w: (-w[1], w[0]))[:most]
+
+
+def test_articles_within_wrappers_and_broken_pages():
+    assert html_text.main_text("<div class='content has-sidebar'><h1>Title</h1><p>Story text</p></div>") == "Title\nStory text"
+    assert html_text.main_text("<form id='aspnetForm'><p>Story text</p></form>") == "Story text"
+    assert html_text.main_text("<article><section id='search'>One</section><section id='navigation'>Two</section></article>") == "One\nTwo"
+    assert html_text.main_text("A&<b>copy</b>") == "A&copy"
+    began = time.monotonic()
+    for piece in ("<a ", "<!", "<script ", '<a "', "</i><b>", "<b></p>"):
+        html_text.main_text(piece * (500_000 // len(piece)))
+    assert time.monotonic() - began < 60
+
+
+def test_notices_repeated_inside_articles(spark):
+    notice = "<div>Subscribe to our letter</div>"
+    rows = [(i, f"https://a.example/{i}", f"<article><p>Story {i} is about something else</p>{notice}</article>") for i in range(20)]
+    rows += [(100 + i, "https://b.example/", f"<article><p>Told again and again</p>{notice}</article>") for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert all(got[i] == f"Story {i} is about something else" for i in range(20))
+    assert len(got) == 40 and got[100] == "Told again and again\nSubscribe to our letter"  # one page, however often it is repeated
+    assert html_text.extract_text(pages.where("false")).count() == 0
+
+
 def test_site_lines(spark):
     rows = [(i, f"Read more\n\nown line {i}\n read more", "en", "a", 0) for i in range(30)]
     rows += [(100 + i, "A page that is copied often", "en", "a", 0) for i in range(30)]
