@@ -41,9 +41,12 @@ def take_out_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in place of its text, and whether they decode to exactly that text."""
+    """Token ids of every document, in place of its text, and whether they decode to exactly that text.
+
+    Columns of the same names as the new ones are replaced.
+    """
     encoded = bpe.encode_documents(docs)
-    return encoded.select(*[c for c in docs.columns if c != "text"], "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+    return encoded.select(*[c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "round_trip")], "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
