@@ -46,7 +46,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Columns of the same names as the new ones are replaced.
     """
     encoded = bpe.encode_documents(docs)
-    return encoded.select(*[c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "round_trip")], "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+    kept = [c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "round_trip")]
+    return encoded.select(*kept, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
