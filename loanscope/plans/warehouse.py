@@ -7,6 +7,9 @@ tables whole and readers never see a half-written run.
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,11 @@ from loanscope.operators import evaluation as ev
 from loanscope.operators import risk as risk_ops
 from loanscope.operators import warehouse as wh
 from loanscope.operators.current import current_payments, latest_per_key, primary_assignment
-from loanscope.schemas import TABLE_KEY
+from loanscope.schemas import PAYMENT_DDL, TABLE_KEY
 from loanscope.session import output_root, source_output
 from loanscope.sources.loads import CSV_OPTIONS, CSV_READ_OPTIONS, load_extract, read_csv
 from loanscope.sources.loads import read_table_with_fallback as read_with_fallback
-from loanscope.sources.publish import latest_commit, publish, read_published, version_path
+from loanscope.sources.publish import latest_commit, new_version, publish, read_published, version_path
 from loanscope.sources.tables import Warehouse
 
 
@@ -285,52 +288,63 @@ def warehouse_load_facts(spark: SparkSession, root: str, out_root: str | None =
     return read_published(spark, out, "fact_load_stage", "dim_customer")
 
 
-def upsert_payment_extracts(spark: SparkSession, root: str, out_root: str | None = None,
-                            days_per_commit: int = 31, max_commits: int | None = None) -> DataFrame:
+#: Published table that the upserts maintain, and how many source rows each of its parts starts with.
+UPSERTS, ROWS_PER_PART = "payment_parts", 5_000_000
+
+
+def read_payment_parts(spark: SparkSession, out_root: str, state: dict, parts: set[int] | None = None) -> DataFrame:
+    """The payment table as a commit's ``state`` describes it, or only some of its parts."""
+    paths = [f"{version_path(out_root, UPSERTS, version, 'fact_loan_payment')}/part={part}"
+             for part, version in state["parts"].items() if parts is None or int(part) in parts]
+    return spark.read.schema(PAYMENT_DDL).parquet(*paths) if paths else spark.createDataFrame([], PAYMENT_DDL)
+
+
+def _merge_payments(spark: SparkSession, out_root: str, state: dict, batch: DataFrame, until: str) -> dict:
+    """Merge ``batch`` into the parts that hold its keys, commit them and return the new state."""
+    part = F.pmod(F.xxhash64("sk_payment_fact"), F.lit(state["of"])).cast("int")
+    touched = {r[0] for r in batch.select(part).distinct().collect()}
+    rows = read_payment_parts(spark, out_root, state, touched).unionByName(batch).withColumn("part", part).repartition("part")
+    merged = latest_per_key(rows, ["part", "sk_payment_fact"], "extract_ts")  # needs no shuffle beyond that by part
+    version = new_version()
+    state = {"until": until, "of": state["of"], "parts": state["parts"] | {str(p): version for p in sorted(touched)}}
+    publish(spark, out_root, UPSERTS, {"fact_loan_payment": merged}, keys={"fact_loan_payment": ["sk_payment_fact"]},
+            version=version, note=json.dumps(state), partition_by={"fact_loan_payment": ["part"]})
+    return state
+
+
+def upsert_payment_extracts(spark: SparkSession, root: str, out_root: str | None = None, days_per_commit: int = 31,
+                            max_commits: int | None = None, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Merge payment extracts day by day into the payment table, resuming after a stop.
 
-    Batches are the calendar days of ``extract_ts`` in order.  Each commit
-    merges up to ``days_per_commit`` consecutive days into the current
-    table by payment key (the latest extract wins) and publishes the result
-    as a new version whose commit record names the last day applied.  A
-    restarted run continues after that day, so no batch is applied twice,
-    and readers always see the table as of a whole commit.  Because the
-    merge keeps the latest row per key, the grouping of days into commits
-    does not change the result.  ``max_commits`` stops early (to resume later).
-    Rows that arrive for a day already applied are merged first.  Without
-    ``out_root`` every source has a table of its own.
+    The table is split into parts by a hash of the payment key.  Batches
+    are the calendar days of ``extract_ts`` in order.  Each commit merges up
+    to ``days_per_commit`` of them (the latest extract of a key wins) and
+    rewrites only the parts that hold keys of these days.  Its record names the last
+    day applied and the version of every part, so readers always see the
+    table as of a whole commit and a restarted run continues after that day.
+    The grouping of days does not change the result.  ``max_commits`` stops
+    early (to resume later).  Rows that arrive for a day already applied are
+    merged first.  Without ``out_root`` every source has a table of its own.
     """
     w = Warehouse(spark, root)
     out = out_root or source_output(spark, w.path("fact_loan_payment"))
-    group = "payment_upserts"
-    src = w.payments().withColumn("_day", F.to_date("extract_ts"))
-    days = [r[0] for r in src.select("_day").distinct().orderBy("_day").collect()]
-    last = latest_commit(spark, out, group)
-    done_until = last["note"] if last is not None else None
-    pending = [d for d in days if done_until is None or d.isoformat() > done_until]
-    if done_until is not None:
+    src = w.payments()
+    day = F.to_date("extract_ts")
+    days = [r[0] for r in src.select(day.alias("day")).distinct().orderBy("day").collect()]
+    last = latest_commit(spark, out, UPSERTS)
+    state = json.loads(last["note"]) if last else {"until": "", "of": max(1, math.ceil(src.count() / rows_per_part)), "parts": {}}
+    if last:
         # Rows that came after their day was applied: keys the table lacks or has from an older extract.
-        held = read_published(spark, out, group, "fact_loan_payment")
-        known = held.select("sk_payment_fact", F.col("extract_ts").alias("_held_ts"))
-        late = (src.filter(F.col("_day") <= F.lit(done_until).cast("date")).join(known, "sk_payment_fact", "left")
-                .filter(F.col("_held_ts").isNull() | (F.col("extract_ts") > F.col("_held_ts"))).select(held.columns))
+        known = read_payment_parts(spark, out, state).select("sk_payment_fact", F.col("extract_ts").alias("held_ts"))
+        late = (src.where(day <= F.lit(state["until"]).cast("date")).join(known, "sk_payment_fact", "left")
+                .where(F.col("held_ts").isNull() | (F.col("extract_ts") > F.col("held_ts"))).select(src.columns))
         if not late.isEmpty():
-            merged = latest_per_key(held.unionByName(late), ["sk_payment_fact"], "extract_ts")
-            publish(spark, out, group, {"fact_loan_payment": merged},
-                    keys={"fact_loan_payment": ["sk_payment_fact"]}, note=done_until)
-    commits = 0
-    for start in range(0, len(pending), days_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
+            state = _merge_payments(spark, out, state, late, state["until"])
+    pending = [d for d in days if d.isoformat() > state["until"]]
+    for start in range(0, len(pending), days_per_commit)[:max_commits]:
         chunk = pending[start:start + days_per_commit]
-        batch = src.filter(F.col("_day").between(F.lit(chunk[0]), F.lit(chunk[-1]))).drop("_day")
-        if latest_commit(spark, out, group) is not None:
-            batch = read_published(spark, out, group, "fact_loan_payment").unionByName(batch)
-        merged = latest_per_key(batch, ["sk_payment_fact"], "extract_ts")
-        publish(spark, out, group, {"fact_loan_payment": merged},
-                keys={"fact_loan_payment": ["sk_payment_fact"]}, note=chunk[-1].isoformat())
-        commits += 1
-    return read_published(spark, out, group, "fact_loan_payment")
+        state = _merge_payments(spark, out, state, src.where(day.between(chunk[0], chunk[-1])), chunk[-1].isoformat())
+    return read_payment_parts(spark, out, state)
 
 
 UPSERT_PAYMENT_EXTRACTS_SQL = LOAD_PAYMENT_FACTS_SQL

@@ -46,20 +46,21 @@ def check_unique(df: DataFrame, keys: list[str], table: str) -> None:
 def publish(spark: SparkSession, root: str, group: str, tables: dict[str, DataFrame],
             keys: dict[str, list[str]] | None = None, version: str | None = None,
             fmt: str | dict[str, str] = "parquet", options: dict[str, str] | None = None, note: str = "",
-            read_options: dict[str, str] | None = None) -> str:
+            read_options: dict[str, str] | None = None, partition_by: dict[str, list[str]] | None = None) -> str:
     """Write ``tables`` as one new version of ``group`` and commit it.
 
     Each table with an entry in ``keys`` is checked on its written copy
     before the commit; a violation raises and nothing becomes visible.
     ``note`` is stored in the commit record (jobs keep their progress there).
     ``fmt`` is one format for all tables, or one by table (Parquet for the rest).
+    ``partition_by`` names the columns that split a table into folders.
     """
     version = version or new_version()
     keys = keys or {}
     options = options or {}
     formats = {name: fmt if isinstance(fmt, str) else fmt.get(name, "parquet") for name in tables}
     for name, df in tables.items():
-        df.write.mode("errorifexists").format(formats[name]).options(**options).save(
+        df.write.mode("errorifexists").format(formats[name]).options(**options).partitionBy((partition_by or {}).get(name, [])).save(
             version_path(root, group, version, name))
     for name, cols in keys.items():
         written = (spark.read.format(formats[name]).options(**(read_options or options)).schema(tables[name].schema)

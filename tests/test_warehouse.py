@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def test_repeated_key_fails_and_keeps_previous(spark, odd, scratch_dir, tmp_path
 
 def test_upsert_resumes_without_reapplying(spark, odd, scratch_dir):
     W.upsert_payment_extracts(spark, odd, out_root=scratch_dir, days_per_commit=40, max_commits=3)
-    mid = latest_commit(spark, scratch_dir, "payment_upserts")["note"]
+    mid = latest_commit(spark, scratch_dir, W.UPSERTS)["note"]
     assert mid is not None
     final = W.upsert_payment_extracts(spark, odd, out_root=scratch_dir, days_per_commit=97)
     assert_same(final, run_sql(odd, W.LOAD_PAYMENT_FACTS_SQL))
@@ -122,3 +124,22 @@ def test_upsert_applies_rows_that_arrive_late(spark, odd, scratch_dir):
     W.upsert_payment_extracts(spark, early, out_root=scratch_dir, days_per_commit=200)
     got = W.upsert_payment_extracts(spark, late, out_root=scratch_dir, days_per_commit=200)
     assert_matches_sql(got, odd, W.UPSERT_PAYMENT_EXTRACTS_SQL)
+
+
+def test_a_late_row_rewrites_one_part_and_older_commits_stay_readable(spark, odd, scratch_dir):
+    payments = spark.read.parquet(f"{odd}/fact_loan_payment.parquet")
+    early, late = f"{scratch_dir}/early", f"{scratch_dir}/late"
+    held_back = payments.agg({"sk_payment_fact": "min"}).first()[0]
+    payments.where(f"sk_payment_fact <> {held_back}").write.parquet(f"{early}/fact_loan_payment.parquet")
+    payments.write.parquet(f"{late}/fact_loan_payment.parquet")
+
+    def commit(root):
+        got = W.upsert_payment_extracts(spark, root, out_root=scratch_dir, days_per_commit=400, rows_per_part=2000)
+        return got, json.loads(latest_commit(spark, scratch_dir, W.UPSERTS)["note"])
+
+    before, first = commit(early)
+    after, second = commit(late)
+    assert len(first["parts"]) == len(second["parts"]) == first["of"] > 4
+    assert sum(first["parts"][part] != second["parts"][part] for part in first["parts"]) == 1
+    assert after.count() == before.count() + 1 == W.read_payment_parts(spark, scratch_dir, first).count() + 1
+    assert_matches_sql(after, odd, W.UPSERT_PAYMENT_EXTRACTS_SQL)
