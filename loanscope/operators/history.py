@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.operators.current import current_payments
-from loanscope.operators.economics import default_events, loan_payment_flags
+from loanscope.operators.current import current_payments, latest_per_key
+from loanscope.operators.economics import default_events, economics_columns, loan_payment_flags
 from loanscope.operators.quantiles import quantile_buckets
+from loanscope.operators.reports import kpi_columns, kpi_totals
 
 CALENDAR_START = "2024-01-01"
 SETTLED = (2, 3)
@@ -103,3 +104,46 @@ def roll_rates(payments: DataFrame) -> DataFrame:
     moves = states.withColumn("from_bucket", before).groupBy("month", "from_bucket", "to_bucket").agg(F.count("*").alias("loans"))
     return moves.select(month_start(F.col("month")).alias("month"), "from_bucket", "to_bucket", "loans",
                         (F.lit(100.0) * F.col("loans") / F.sum("loans").over(Window.partitionBy("month", "from_bucket"))).alias("share_pct"))
+
+
+def default_changes(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """``month, defaults``: by how much the number of loans in default changed in a month, as far as it was known then.
+
+    ``loans`` (sk_loan_fact, month) holds the month from which a loan is
+    known.  A payment counts as last extracted until the month of its next extract.
+    """
+    seen = payments.select("sk_payment_fact", "sk_loan_fact", "sk_payment_status", "days_late", "extract_ts", timestamp_month("extract_ts").alias("month"))
+    forms = latest_per_key(seen, ["sk_payment_fact", "month"], "extract_ts")
+    until = F.lead("month").over(Window.partitionBy("sk_payment_fact").orderBy("month"))
+    bad = forms.withColumn("until", until).where(default_events(forms))
+    steps = F.explode(F.array(F.struct("month", F.lit(1).alias("step")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("step"))))
+    moves = (bad.select("sk_loan_fact", steps.alias("s")).where("s.month is not null").join(loans.withColumnRenamed("month", "since"), "sk_loan_fact")
+             .groupBy("sk_loan_fact", F.greatest("s.month", "since").alias("month")).agg(F.sum("s.step").alias("step")))
+    by_loan = Window.partitionBy("sk_loan_fact").orderBy("month")
+    states = moves.withColumn("bad", (F.sum("step").over(by_loan) > 0).cast("int"))
+    return (states.withColumn("change", F.col("bad") - F.lag("bad", 1, 0).over(by_loan))
+            .groupBy("month").agg(F.sum("change").alias("defaults")))
+
+
+def timestamp_month(name: str) -> Column:
+    return F.year(name) * 12 + F.month(name) - 1
+
+
+def kpi_history(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """The portfolio's KPI row as it was known at the end of each month.
+
+    Both tables are read once: what each month adds is summed up first, and
+    running totals then cover one row per month.
+    """
+    month = timestamp_month("extract_ts")
+    last = payments.agg(F.max(month)).scalar()
+    months = loans.agg(F.min(month).alias("first"), F.max(month).alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", F.greatest("last", last))).alias("month"))
+    worth = loans.select(month.alias("month"), "disbursed_amount", "credit_score", F.lit(False).alias("is_default"),
+                         *[c.alias(name) for name, c in economics_columns().items()])
+    added = worth.groupBy("month").agg(*kpi_totals()).drop("n_defaults")
+    changes = default_changes(loans.select("sk_loan_fact", month.alias("month")), payments).withColumnRenamed("defaults", "n_defaults")
+    per = months.join(added, "month", "left").join(changes, "month", "left").fillna(0, ["n_defaults"])
+    running = Window.orderBy("month")  # as many rows as months
+    totals = per.select("month", *[F.sum(c).over(running).alias(c) for c in per.columns if c != "month"])
+    return totals.select(month_start(F.col("month")).alias("month"), *kpi_columns())

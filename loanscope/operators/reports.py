@@ -134,17 +134,25 @@ def top_tiers_by_profit(econ: DataFrame, k: int = 3) -> DataFrame:
     return numbered(top, order)
 
 
-def portfolio_kpis(econ: DataFrame) -> DataFrame:
-    """One row: loans, default rate, mean ROI, profit, disbursed and mean credit score."""
-    t = econ.agg(*loan_totals(), F.sum("credit_score").alias("sum_score"),
-                 F.count("credit_score").alias("n_score"))
-    return t.select(
+def kpi_totals() -> list[Column]:
+    """Additive totals behind the KPI row."""
+    return [*loan_totals(), F.sum("credit_score").alias("sum_score"), F.count("credit_score").alias("n_score")]
+
+
+def kpi_columns() -> list[Column]:
+    """The KPI row, from summed :func:`kpi_totals`."""
+    return [
         F.col("n_loans").alias("total_loans"),
         rate_pct("n_defaults", "n_loans").alias("total_default_rate"),
         avg_roi_pct().alias("avg_roi"),
         total_profit().alias("total_profit"),
         F.col("sum_disbursed").cast("decimal(25,2)").alias("total_disbursed"),
-        F.round(_div(F.col("sum_score"), F.col("n_score")), 0).alias("avg_credit_score"))
+        F.round(_div(F.col("sum_score"), F.col("n_score")), 0).alias("avg_credit_score")]
+
+
+def portfolio_kpis(econ: DataFrame) -> DataFrame:
+    """One row: loans, default rate, mean ROI, profit, disbursed and mean credit score."""
+    return econ.agg(*kpi_totals()).select(*kpi_columns())
 
 
 def mean_double(c: str) -> Column:

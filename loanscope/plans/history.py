@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.operators import history
-from loanscope.plans.sql_common import ECON_CTE, with_ctes
+from loanscope.plans.sql_common import AVG_ROI, ECON_CTE, PROFIT, RATE, TOTALS_SELECT, with_ctes
 from loanscope.sources.tables import Warehouse
 
 
@@ -78,3 +78,30 @@ moves AS (
 SELECT month, from_bucket, to_bucket, count(*) AS loans,
        100.0 * count(*) / sum(count(*)) OVER (PARTITION BY month, from_bucket) AS share_pct
 FROM moves GROUP BY month, from_bucket, to_bucket"""
+
+
+def kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """The portfolio summary as it was known at the end of each month."""
+    w = Warehouse(spark, root)
+    return history.kpi_history(w.loans(), w.payments())
+
+
+KPI_HISTORY_SQL = with_ctes(ECON_CTE) + f""",
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', (SELECT min(extract_ts) FROM fact_loan_lending)),
+    greatest((SELECT max(extract_ts) FROM fact_loan_lending), (SELECT max(extract_ts) FROM fact_loan_payment)), INTERVAL 1 MONTH)) AS month),
+known_pay AS (
+  SELECT month, p.* FROM months JOIN fact_loan_payment p ON p.extract_ts < month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY month, sk_payment_fact ORDER BY extract_ts DESC) = 1),
+known_flags AS (
+  SELECT month, sk_loan_fact, bool_or(coalesce(sk_payment_status = 1, false) OR coalesce(days_late, 0) > 90) AS bad
+  FROM known_pay GROUP BY month, sk_loan_fact),
+known AS (
+  SELECT m.month, e.* REPLACE (coalesce(f.bad, false) AS is_default)
+  FROM months m JOIN econ e ON e.extract_ts < m.month + INTERVAL 1 MONTH
+  LEFT JOIN known_flags f ON f.month = m.month AND f.sk_loan_fact = e.sk_loan_fact),
+t AS (SELECT month, {TOTALS_SELECT}, sum(credit_score) AS sum_score, count(credit_score) AS n_score FROM known GROUP BY month)
+SELECT CAST(month AS DATE) AS month, n_loans AS total_loans, {RATE.format(p="n_defaults", w="n_loans")} AS total_default_rate,
+       {AVG_ROI} AS avg_roi, {PROFIT} AS total_profit, CAST(sum_disbursed AS DECIMAL(25,2)) AS total_disbursed,
+       round(CAST(sum_score AS DOUBLE) / nullif(n_score, 0), 0) AS avg_credit_score
+FROM t"""
