@@ -1,8 +1,10 @@
 """Find passages of evaluation benchmarks in training documents.
 
-Every benchmark item is covered by word windows of about four fifths of its
-length, each with a SimHash fingerprint.  A document is cut into windows of the
-same sizes, at steps so short that a copied item holds one of them whole.  An
+A copy of an item that is similar enough leaves a stretch of its words
+unchanged, whose length follows from the item's.  Every item is covered by word
+windows of about two thirds of that stretch, each with a SimHash fingerprint.  A
+document is cut into windows of the same sizes, at steps so short that the
+stretch holds one of them whole, so no altered copy is missed.  An
 index over quarters of the fingerprint finds every item window within
 ``RADIUS`` bits: if at most seven bits differ, some quarter differs in at most
 one.  The passage around each hit is then compared with the item exactly, by
@@ -24,8 +26,6 @@ from loanscope.llm.words import shingles, text_hashes, word_chunks
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 RADIUS, QUARTERS = 7, 4
-#: Fingerprints count bits in 16 bits, which hold the counts of so many words.
-MAX_WINDOW = 32_000
 #: Words of benchmark text that one pass over the documents compares; a larger benchmark takes more passes.
 PASS_WORDS = 200_000
 
@@ -34,12 +34,20 @@ _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np
 _FLIPS = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
 
 
-def window_size(words: int) -> int:
-    """Window length for an item: the largest of the sizes 1, 2, 3, ..., each about a sixth more, within 4/5 of it.
+def unchanged_words(words: int) -> int:
+    """How many successive words of an item every copy of at least ``SIMILARITY`` keeps.
 
-    Windows of long items stay within ``MAX_WINDOW`` words; the item is still covered and compared whole.
+    With s shingles, such a copy lacks at most s / 9 of them.  A changed, added or
+    missing word takes four of them at least and brings four or five others, so at most
+    s / 40 such places part the remaining ones.
     """
-    size, most = 1, max(1, min(words * 4 // 5, MAX_WINDOW))
+    made = words - SHINGLE_WORDS + 1
+    return words if made < 1 else (made - made // 9) // (made // 40 + 1) + SHINGLE_WORDS - 1
+
+
+def window_size(words: int) -> int:
+    """Window length for an item: the largest of the sizes 1, 2, 3, ..., each about a sixth more, within 2/3 of its unchanged words."""
+    size, most = 1, max(1, unchanged_words(words) * 2 // 3)
     while (larger := max(size + 1, size * 7 // 6)) <= most:
         size = larger
     return size
@@ -89,7 +97,7 @@ class _Index:
                 value = (quarters[:, q][:, None] ^ _FLIPS).ravel()
                 order = np.argsort(value, kind="stable")
                 tables.append((order // len(_FLIPS), np.searchsorted(value[order], np.arange(65537))))
-            step = min(len(self.words[i]) - size + 1 for i in members)
+            step = min(unchanged_words(len(self.words[i])) for i in members) - size + 1
             self.sizes[size] = (step, prints, owner, offset, tables)
 
     def hits(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
@@ -121,8 +129,13 @@ class _Index:
 
         The passage runs from the first to the last shingle that it shares
         with the item, so a word glued to its edge doesn't count against it.
+        Added and missing words move its ends, so a wider passage is tried as well.
         """
-        low, high = max(0, start), min(len(words), start + len(self.words[item]))
+        size = len(self.words[item])
+        return max((self._compare(item, words, max(0, start - more), min(len(words), start + size + more)) for more in (0, size // 8 + 1)),
+                   key=lambda found: found[0])
+
+    def _compare(self, item: int, words: np.ndarray, low: int, high: int) -> tuple[float, int, int]:
         grams = shingles(words[low:high], np.array([0, high - low]), SHINGLE_WORDS)[0].tolist()
         own = self.grams[item]
         shared = [k for k, g in enumerate(grams) if g in own]

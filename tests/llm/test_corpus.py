@@ -155,6 +155,33 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.benchmark_passages(all_docs, benchmark.limit(0)).count() == 0
 
 
+def shingle_similarity(one, two):
+    a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (one, two))
+    return (a & b).total() / (a | b).total()
+
+
+def test_altered_benchmark_copies_are_found(spark):
+    rng = random.Random(12)
+    items = {n: [f"w{rng.randrange(5000)}" for _ in range(n)] for n in (15, 30, 45, 50, 65, 100, 200, 900)}
+    rows, wanted = [], set()
+    for i in range(1600):
+        n = rng.choice(list(items))
+        copy = list(items[n])
+        for _ in range(rng.randrange(1, 2 + n // 45)):  # replace, add or drop up to six words in a row
+            at, run = rng.randrange(n), rng.randrange(1, 7)
+            copy[at:at + rng.choice((0, run))] = [f"new{rng.randrange(99)}" for _ in range(rng.choice((0, run)))]
+        if shingle_similarity(copy, items[n]) >= 0.8:
+            wanted.add((i, n))
+        before, after = ([f"x{rng.randrange(5000)}" for _ in range(rng.randrange(60))] for _ in range(2))
+        rows.append((i, " ".join(before + copy + after)))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert len(wanted) > 500 and not wanted - {(r.doc_id, r.item_id) for r in found}
+    for r in found:  # every reported passage is as similar as it says
+        passage = rows[r.doc_id][1].split()[r.start_word:r.start_word + r.n_words]
+        assert r.similarity == pytest.approx(shingle_similarity(passage, items[r.item_id])) and r.similarity >= 0.8
+
+
 def test_quality_rejects_unlike_text(spark):
     rng = random.Random(9)
     good = [(i, prose(rng, 80), "en", "x", 0) for i in range(300)]
