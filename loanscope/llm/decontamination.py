@@ -71,13 +71,18 @@ def bit_sums(words: np.ndarray) -> np.ndarray:
     return sums
 
 
+def row_shingles(words: np.ndarray, span: int) -> list[int]:
+    return shingles(words, np.array([0, len(words)]), span)[0].tolist() if span else []
+
+
 class _Index:
     """Item windows by size, found through any quarter of their fingerprints."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
         self.words = [text_hashes(text) for _, text in items]
-        self.grams = [Counter(shingles(w, np.array([0, len(w)]), SHINGLE_WORDS)[0].tolist()) for w in self.words]
+        self.spans = [min(len(w), SHINGLE_WORDS) for w in self.words]
+        self.grams = [Counter(row_shingles(w, span)) for w, span in zip(self.words, self.spans)]
         by_size: dict[int, list[int]] = {}
         for i, w in enumerate(self.words):
             if len(w):
@@ -124,27 +129,28 @@ class _Index:
                     found.add((int(row), int(owner[e]), int(starts[w] - offset[e] - offsets[row])))
         return found
 
-    def similarity(self, item: int, words: np.ndarray, start: int) -> tuple[float, int, int]:
+    def similarity(self, item: int, grams: list[int], start: int) -> tuple[float, int, int]:
         """Weighted Jaccard similarity of item and passage, with the passage's start and length.
 
+        ``grams`` are a text's shingles, each as long as the item's.
         The passage runs from the first to the last shingle that it shares
         with the item, so a word glued to its edge doesn't count against it.
         Added and missing words move its ends, so a wider passage is tried as well.
         """
-        size = len(self.words[item])
-        return max((self._compare(item, words, max(0, start - more), min(len(words), start + size + more)) for more in (0, size // 8 + 1)),
-                   key=lambda found: found[0])
-
-    def _compare(self, item: int, words: np.ndarray, low: int, high: int) -> tuple[float, int, int]:
-        grams = shingles(words[low:high], np.array([0, high - low]), SHINGLE_WORDS)[0].tolist()
-        own = self.grams[item]
-        shared = [k for k, g in enumerate(grams) if g in own]
-        if not shared:
-            return 0.0, low, 0
-        part = Counter(grams[shared[0]:shared[-1] + 1])
-        common = (part & own).total()
-        return (common / (part.total() + own.total() - common), low + shared[0],
-                min(high - low, shared[-1] + SHINGLE_WORDS) - shared[0])
+        own, size, span = self.grams[item], len(self.words[item]), self.spans[item]
+        best = (0.0, start, 0)
+        for more in (size // 8 + 1, 0):
+            first = max(0, start - more)
+            part = grams[first:max(first, start + size + more - span + 1)]
+            shared = [k for k, g in enumerate(part) if g in own]
+            if len(shared) < SIMILARITY * own.total():  # too few in the wider passage are too few in any
+                break
+            passage = Counter(part[shared[0]:shared[-1] + 1])
+            common = (passage & own).total()
+            found = (common / (passage.total() + own.total() - common), first + shared[0],
+                     shared[-1] + span - shared[0])
+            best = max(best, found, key=lambda f: f[0])
+        return best
 
 
 def _scan(items: list[tuple[int, str]]):
@@ -154,8 +160,12 @@ def _scan(items: list[tuple[int, str]]):
             out = []
             for first, _, words, offsets in word_chunks(batch.column(1)):
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
+                grams = {}
                 for row, item, start in sorted(index.hits(words, offsets)):
-                    found = index.similarity(item, words[offsets[row]:offsets[row + 1]], start)
+                    key = row, index.spans[item]
+                    if key not in grams:
+                        grams = {key: row_shingles(words[offsets[row]:offsets[row + 1]], index.spans[item])}
+                    found = index.similarity(item, grams[key], start)
                     if found[0] >= SIMILARITY and found[0] > best.get((row, item), (0.0,))[0]:
                         best[row, item] = found
                 out += [(batch.column(0)[first + row].as_py(), index.ids[item], *found) for (row, item), found in best.items()]

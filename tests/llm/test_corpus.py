@@ -182,6 +182,13 @@ def test_altered_benchmark_copies_are_found(spark):
         assert r.similarity == pytest.approx(shingle_similarity(passage, items[r.item_id])) and r.similarity >= 0.8
 
 
+def test_short_benchmark_items_match_whole(spark):
+    texts = spark.createDataFrame([(1, "here are two words again"), (2, "two other words"), (3, "Two words"), (4, "two"), (5, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, "two words"), (10, "again")], "item_id long, text string")
+    found = decontamination.benchmark_passages(texts, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 9, 1.0, 2, 2), (1, 10, 1.0, 4, 1), (3, 9, 1.0, 0, 2)]
+
+
 def test_quality_rejects_unlike_text(spark):
     rng = random.Random(9)
     good = [(i, prose(rng, 80), "en", "x", 0) for i in range(300)]
