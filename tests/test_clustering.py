@@ -127,3 +127,16 @@ def test_dbscan_matches_brute_force(spark, block):
     pdf = df.toPandas()
     want = _brute_dbscan(pdf[cols].to_numpy(float), pdf["sk_loan_fact"].to_numpy(), 1.5, 5)
     assert got == want
+
+
+def test_dense_rows_are_not_compared_with_all_others(spark):
+    from loanscope.operators.neighbours import dbscan
+    looked = []
+    for n in (2000, 8000):
+        # Made-up points in one dense cloud, nearly all within reach of each other.
+        x = np.random.default_rng(3).normal(size=(n, 3))
+        df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "sk_loan_fact long, a double, b double, c double")
+        pairs = spark.sparkContext.accumulator(0)
+        assert dbscan(df, list("abc"), eps=1.5, block=100, compared=pairs).where("cluster_label = 0").count() > 0.99 * n
+        looked.append(pairs.value / n ** 2)
+    assert looked[1] < looked[0] < 0.05
