@@ -354,3 +354,10 @@ def test_pipeline_stages_keep_the_columns(spark, docs, scratch_dir):
     assert 5 not in ids and 0 in ids and 80 not in ids and {81, 82, 84} <= ids
     result = corpus_pipeline.run(spark, scratch_dir)
     assert result.where("round_trip").count() == result.count() == len(ids)
+
+
+def test_log_shares_of_rows_far_apart():
+    x = np.array([[0.0, 1.0, 2.0], [-300.0, -301.0, -302.0], [200.0, 0.0, 0.0]], np.float32)
+    got = recurrent._log_softmax(x)
+    wide = x.astype(np.float64)
+    assert got == pytest.approx(wide - np.logaddexp.reduce(wide, axis=1, keepdims=True), abs=1e-4)
