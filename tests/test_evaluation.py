@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,25 @@ def test_silhouette_independent_of_blocks(spark, small):
     assert a == pytest.approx(b, rel=1e-9)
 
 
+def test_silhouette_compares_few_pairs(spark):
+    # Made-up overlapping clusters, one of a single point, with some points repeated.
+    rng = np.random.default_rng(3)
+    label = np.append(rng.integers(0, 4, 4999), 9)
+    xy = (rng.normal(size=(5000, 2)) + label[:, None] * [1.5, 0.7]).round(2)
+    away = np.sqrt(((xy[:, None] - xy) ** 2).sum(-1)) @ np.eye(10)[label]
+    sizes, rows = np.bincount(label), np.arange(5000)
+    inner = away[rows, label] / np.maximum(sizes[label] - 1, 1)
+    means = np.where(sizes > 0, away / np.maximum(sizes, 1), np.inf)
+    means[rows, label] = np.inf
+    outer = means.min(axis=1)
+    expected = np.where(sizes[label] > 1, (outer - inner) / np.maximum(inner, outer), 0).mean()
+    pairs = spark.sparkContext.accumulator(0)
+    points = spark.createDataFrame(pd.DataFrame({"sk_loan_fact": rows, "label": label, "x": xy[:, 0], "y": xy[:, 1]}))
+    got = ev.silhouette(points, block=50, compared=pairs).first()
+    assert got.n == 5000 and got.silhouette == pytest.approx(expected, rel=1e-9)
+    assert pairs.value < 0.2 * 5000 ** 2
+
+
 def test_business_separation(spark, small):
     labels = primary_assignment(Warehouse(spark, small).assignments(), Warehouse(spark, small).loans()).toPandas()
     index = risk.risk_index(spark, small).toPandas()
