@@ -126,6 +126,22 @@ def test_upsert_applies_rows_that_arrive_late(spark, odd, scratch_dir):
     assert_matches_sql(got, odd, W.UPSERT_PAYMENT_EXTRACTS_SQL)
 
 
+def test_upserts_rewrite_rows_only_a_few_times(spark, scratch_dir):
+    # Made-up payments: 40 a day for 60 days, every third of which is restated 20 days later.
+    first = spark.range(2400).selectExpr("id key", "id div 40 day", "0 late")
+    rows = first.union(first.where("key % 3 = 0").selectExpr("key", "day + 20", "5"))
+    payments = rows.selectExpr(
+        "key sk_payment_fact", "key sk_loan_fact", "key sk_customer", "1L sk_payment_status", "day sk_date_paid", "day sk_date_due",
+        "cast(10 as decimal(15,2)) principal", "cast(1 as decimal(15,2)) interest", "cast(11 as decimal(15,2)) total_paid",
+        "cast(late as int) days_late", "cast(date_add(date'2024-01-01', cast(day as int)) as timestamp_ntz) extract_ts")
+    payments.write.parquet(f"{scratch_dir}/fact_loan_payment.parquet")
+    got = W.upsert_payment_extracts(spark, scratch_dir, out_root=scratch_dir, days_per_commit=4)
+    assert {(r.sk_payment_fact, r.days_late) for r in got.collect()} == {(key, 5 if key % 3 == 0 else 0) for key in range(2400)}
+    assert got.count() == 2400
+    written = spark.read.parquet(f"{scratch_dir}/{W.UPSERTS}", pathGlobFilter="*.parquet", recursiveFileLookup=True).count()
+    assert written < 3 * 3200
+
+
 def test_a_late_row_rewrites_one_part_and_older_commits_stay_readable(spark, odd, scratch_dir):
     payments = spark.read.parquet(f"{odd}/fact_loan_payment.parquet")
     early, late = f"{scratch_dir}/early", f"{scratch_dir}/late"
