@@ -60,6 +60,18 @@ def test_compared_pairs_grow_slower_than_their_number(spark):
     assert looked[1] < 7 * looked[0]  # all pairs would be 16 times as many
 
 
+def test_a_leaf_compares_few_of_its_rows_where_columns_depend_on_each_other(monkeypatch):
+    rng = np.random.default_rng(8)
+    n = 12_000
+    x = rng.normal(size=(n, 3)) @ rng.normal(size=(3, 8)) + rng.normal(size=(n, 8)) * 0.01
+    looked, measure = [], tree._within_reach
+    monkeypatch.setattr(tree, "_within_reach", lambda x, reach, other, k: looked.append(len(x) * len(other)) or measure(x, reach, other, k))
+    row, near, _ = tree._closest(np.arange(n), x, np.full(n, np.inf), np.arange(n), x, 5)
+    assert sum(looked) < 0.15 * n * n
+    got = sorted((i, rank % 5 + 1, j) for rank, (i, j) in enumerate(zip(row, near)) if i < 200)
+    assert got == closest(np.arange(200), x[:200], np.arange(n), x, 5)
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_new_loans_follow_their_nearest_loan(spark, request, scale):
     root = request.getfixturevalue(scale)
