@@ -35,6 +35,29 @@ def test_kmeans_recovers_blobs(spark):
     assert _ari(spark, truth, labels.to_numpy()) == pytest.approx(1.0)
 
 
+@pytest.mark.parametrize("k", [3, 700])
+def test_nearest_centre_equals_brute_force(k):
+    rng = np.random.default_rng(8)
+    x, centers = rng.normal(3, 2, (2500, 6)), rng.normal(3, 2, (k, 6))
+    x[:3] = centers[:3]
+    d2 = ((x[:, None, :] - centers[None]) ** 2).sum(axis=2)
+    idx, dist = km.nearest(x, centers, cells=5000)
+    assert np.array_equal(idx, d2.argmin(axis=1)) and (dist >= 0).all()
+    np.testing.assert_allclose(dist, d2.min(axis=1), atol=1e-12)
+
+
+def test_a_pass_reports_the_farthest_row_of_each_cluster(spark):
+    df, truth, cols = blobs(spark, n_per=50)
+    x = df.toPandas()[cols].to_numpy()
+    centers = np.array([x[truth == g].mean(axis=0) for g in range(3)] + [[900.0] * 3])
+    got = km._lloyd_pass(df, cols, centers[None]).set_index("j")
+    for g in range(3):
+        own = x[truth == g]
+        away = ((own - centers[g]) ** 2).sum(axis=1)
+        assert got.far[g] == pytest.approx(away.max()) and list(got.far_row[g]) == list(own[away.argmax()])
+    assert got.n[3] == 0
+
+
 def _is_fixed_point(x, labels, k):
     means = np.array([x[labels == j].mean(axis=0) for j in range(k)])
     d2 = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
