@@ -186,6 +186,23 @@ def test_autoencoder_gradients_match_finite_differences():
         assert (up - down) / 2e-6 == pytest.approx(grads[i][idx], rel=1e-4, abs=1e-8)
 
 
+def test_autoencoder_epoch_equals_adam_on_each_weight():
+    from loanscope.operators import autoencoder as ae
+    x = np.random.default_rng(4).normal(size=(150, 4))
+    start = ae.init_weights(ae.layer_sizes(4), 2)
+    before = [a.copy() for a in start]
+    got, _ = ae.local_epoch(start, x, np.random.default_rng(6))
+    w, m, v = [a.copy() for a in start], [0.0] * len(start), [0.0] * len(start)
+    order = np.random.default_rng(6).permutation(len(x))
+    for t, s in enumerate(range(0, len(x), 64), 1):
+        for i, g in enumerate(ae.gradients(w, x[order[s:s + 64]])[0]):
+            m[i], v[i] = 0.9 * m[i] + 0.1 * g, 0.999 * v[i] + 0.001 * g ** 2
+            w[i] = w[i] - 1e-3 * (m[i] / (1 - 0.9 ** t)) / (np.sqrt(v[i] / (1 - 0.999 ** t)) + 1e-8)
+    assert all(np.array_equal(a, b) for a, b in zip(start, before))  # the shared weights stay as they were
+    for a, b in zip(got, w):
+        np.testing.assert_allclose(a, b, atol=1e-10)
+
+
 def test_autoencoder_training_lowers_loss_and_separates_blobs(spark):
     from loanscope.operators import autoencoder as ae
     df, truth, cols = blobs(spark, n_per=60, d=4, seed=11, spread=0.5)
